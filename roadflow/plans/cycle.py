@@ -1,0 +1,36 @@
+"""One scheduled cycle: ingest what the topic holds, refresh, publish, gate."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadflow.config import KpiSettings
+from roadflow.plans.publish import check_published, publish_kpis
+from roadflow.plans.refresh import RefreshPaths, refresh_kpis
+from roadflow.sources.jdbc import JdbcTarget
+from roadflow.sources.lake import read_raw_layer
+from roadflow.sources.topic import TopicSource
+from roadflow.streaming.ingest import IngestSettings, run_ingest
+
+
+def run_cycle(
+    spark: SparkSession,
+    source: TopicSource,
+    ingest: IngestSettings,
+    refresh_paths: RefreshPaths,
+    settings: KpiSettings,
+    target: JdbcTarget,
+) -> DataFrame:
+    """Run the four steps in order and return the gate's published row counts.
+
+    The ingest is bounded (drain and stop); a rerun with no new messages
+    changes nothing, since the ingest resumes from its checkpoint and every
+    later step replaces its outputs. The cycle fails when the gate fails.
+    """
+    if not ingest.bounded:
+        raise ValueError("a scheduled cycle needs a bounded ingest")
+    run_ingest(spark, source, ingest)
+    raw = read_raw_layer(spark, ingest.raw_path)
+    refresh_kpis(spark, raw, refresh_paths, settings, stored_dt_is_event_date=True)
+    publish_kpis(spark, refresh_paths.analytics, target, mode="overwrite")
+    return check_published(spark, target).select("table", "count")
