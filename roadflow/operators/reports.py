@@ -18,7 +18,11 @@ MAY_BE_EMPTY = ("kpi_critical_zones",)
 
 
 class KpiGateError(RuntimeError):
-    """A required KPI table is empty after publishing."""
+    """A required KPI table is empty after publishing; ``rows`` holds the gate's rows."""
+
+    def __init__(self, message: str, rows=()):
+        super().__init__(message)
+        self.rows = list(rows)
 
 
 def zone_volume_series(traffic: DataFrame) -> DataFrame:
@@ -77,6 +81,10 @@ def gate(counts: DataFrame, may_be_empty=MAY_BE_EMPTY) -> DataFrame:
     rows = checked.collect()
     failed = [r["table"] for r in rows if not r["passed"]]
     if failed:
-        raise KpiGateError("empty KPI table(s): " + ", ".join(failed))
-    spark = counts.sparkSession
-    return spark.createDataFrame(rows, checked.schema)
+        raise KpiGateError("empty KPI table(s): " + ", ".join(failed), rows)
+    return counts.sparkSession.createDataFrame(rows, checked.schema)
+
+
+def settled(counts: DataFrame) -> DataFrame:
+    """A small report computed now, so later writes to its tables cannot change it."""
+    return counts.sparkSession.createDataFrame(counts.collect(), counts.schema)

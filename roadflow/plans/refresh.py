@@ -10,6 +10,7 @@ and kept (it is small: one row per zone and bucket).
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -42,16 +43,34 @@ class RefreshPaths:
     rejects: str | None = None
 
 
+#: Timestamps in reject files keep microseconds and say they are UTC.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_rejects(readings: DataFrame, path: str | None) -> None:
-    """Replace the reject location with this run's rejected readings, as JSON lines."""
+    """Replace the reject location with this run's rejected readings, as JSON lines.
+
+    NaN and infinite numbers are written as the JSON reader's NaN/Infinity
+    tokens, so they read back unchanged. No location, no write.
+    """
     if not path:
         return
-    rejected_readings(readings).write.mode("overwrite").json(path)
+    (
+        rejected_readings(readings)
+        .write.mode("overwrite")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+    )
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The reject location read back with the reading schema."""
-    return spark.read.schema(RAW_READING).json(path).select(*RAW_READING.fieldNames())
+    return (
+        spark.read.schema(RAW_READING)
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+        .select(*RAW_READING.fieldNames())
+    )
 
 
 def processed_rows(readings: DataFrame, settings: KpiSettings) -> DataFrame:
@@ -61,9 +80,10 @@ def processed_rows(readings: DataFrame, settings: KpiSettings) -> DataFrame:
     erases earlier readings of the same day.
     """
     cutoff = settings.cutoff()
-    clean = clean_readings(readings)
-    if cutoff is not None:
-        clean = clean.where(F.col("dt") >= F.lit(cutoff.date()))
+    # dt is the UTC date of event_time, so "dt on or after the cutoff's date" is
+    # "event_time from that midnight on": a plain bound the Parquet reader applies.
+    start = None if cutoff is None else _dt.datetime.combine(cutoff.date(), _dt.time())
+    clean = within_lookback(clean_readings(readings), start)
     return with_bucket(clean, settings.bucket_seconds).select(*PROCESSED_COLUMNS)
 
 
