@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, KpiSettings
 from roadflow.operators import episodes, history, kpis, reports
 from roadflow.operators.quality import clean_readings
-from roadflow.operators.timeline import recent_readings
+from roadflow.operators.timeline import recent_readings, with_bucket, within_lookback
 from roadflow.plans import tables
 from roadflow.plans.readings import READINGS_SQL, VALID_SQL, bucket_sql
 from roadflow.schemas import CONGESTION_BY_ZONE
@@ -185,6 +185,15 @@ def critical_zone_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.critical_zone_episodes(critical_zones(spark, folder))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, its lineage cut."""
+    return df.checkpoint(eager=True)
+
+
+#: Merges between two checkpoints of the history (bounds the lineage a lost task replays).
+HISTORY_CHECKPOINT_EVERY = 8
+
+
 def kpi_history_upsert(
     spark: SparkSession,
     folder: str,
@@ -196,26 +205,37 @@ def kpi_history_upsert(
 
     ``as_ofs`` are the refresh times, in increasing order; by default one
     refresh at the end of every day the readings cover, each looking back one
-    day. After each merge the history is checkpointed to the shared
-    checkpoint folder, which cuts the lineage (a lost executor recomputes one
-    merge, not all of them) and lets the history table be replaced safely.
+    day. The readings are scanned once into per-bucket sums (checkpointed);
+    every snapshot is derived from them (see ``operators.history``).
+    Snapshots are merged in order, a few at a time in one shuffle
+    (``upsert_many``); after each group the history is checkpointed to the
+    shared checkpoint folder, which cuts the lineage so a lost executor
+    recomputes one group of small merges, not all of them, and it is written
+    to ``history_path`` when one is given.
     """
     ensure_checkpoint_dir(spark)
-    raw = tables.raw_readings(spark, folder)
+    bucketed = with_bucket(clean_readings(tables.raw_readings(spark, folder)))
     if as_ofs is None:
-        days = clean_readings(raw).select("dt").distinct().orderBy("dt").collect()
-        as_ofs = [_end_of_day(r["dt"]) for r in days]
-    keys = ["dt", "event_hour", "zone"]
+        # Sum every bucket once; the covered days are read from the sums.
+        sums = _checkpointed(history.zone_bucket_sums(bucketed, _settings(None, 0)))
+        days = sums.select("dt").distinct().orderBy("dt").collect()
+        runs = [_settings(_end_of_day(r["dt"]), lookback_minutes) for r in days]
+    else:
+        runs = [_settings(as_of, lookback_minutes) for as_of in as_ofs]
+        sums = None
+    if not runs:
+        return spark.createDataFrame([], CONGESTION_BY_ZONE)
+    if sums is None:
+        first = within_lookback(bucketed, runs[0].cutoff())
+        sums = _checkpointed(history.zone_bucket_sums(first, runs[0]))
+    keys = list(history.ZONE_KEYS)
     merged = None
-    for as_of in as_ofs:
-        settings = _settings(as_of, lookback_minutes)
-        snapshot = kpis.congestion_by_zone(recent_readings(raw, settings), settings)
-        merged = snapshot if merged is None else history.upsert(merged, snapshot, keys)
-        merged = merged.checkpoint(eager=True)
+    for start in range(0, len(runs), HISTORY_CHECKPOINT_EVERY):
+        group = runs[start : start + HISTORY_CHECKPOINT_EVERY]
+        snapshots = [history.snapshot(bucketed, sums, settings) for settings in group]
+        merged = _checkpointed(history.upsert_many(merged, snapshots, keys))
         if history_path:
             merged.write.mode("overwrite").parquet(history_path)
-    if merged is None:
-        return spark.createDataFrame([], CONGESTION_BY_ZONE)
     return merged if not history_path else spark.read.schema(merged.schema).parquet(history_path)
 
 
