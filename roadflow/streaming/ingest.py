@@ -31,7 +31,11 @@ class IngestSettings:
     ``bad_records_path`` None turns the dead-letter query off. ``run_seconds``
     0 with ``bounded`` False runs until stopped; ``bounded`` processes what
     the topic holds now and stops both queries. ``fallback_time`` None stamps
-    unreadable event times with processing time.
+    unreadable event times with processing time. ``parse_partitions`` spreads
+    each micro-batch over that many tasks before parsing, hashed on the
+    message position (deterministic on retry), for a source with fewer
+    partitions than cores; with Kafka, the ``minPartitions`` option of the
+    source does the same without a shuffle.
     """
 
     raw_path: str
@@ -43,6 +47,7 @@ class IngestSettings:
     timestamp_pattern: str = EVENT_TIME_PATTERN
     fallback_time: _dt.datetime | str | None = None
     compat: bool = False
+    parse_partitions: int | None = None
 
 
 def _trigger(writer, settings: IngestSettings):
@@ -56,6 +61,8 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Start the raw query and, when a location is set, the dead-letter query."""
     use_utc(messages.sparkSession)
+    if settings.parse_partitions:
+        messages = messages.repartition(settings.parse_partitions, "topic", "partition", "offset")
     readings = landed_readings(
         messages, settings.timestamp_pattern, settings.fallback_time, settings.compat
     )
