@@ -55,6 +55,19 @@ def is_valid() -> Column:
     return out
 
 
+#: The rules a reading's time and metrics must meet, whatever ids it carries.
+METRIC_RULE_NAMES = ("event_time", "vehicle_count", "average_speed", "occupancy_rate")
+
+
+def has_valid_metrics() -> Column:
+    """True when the event time and the three metrics pass their rules; never NULL."""
+    conds = rule_conditions()
+    out = conds[METRIC_RULE_NAMES[0]]
+    for name in METRIC_RULE_NAMES[1:]:
+        out = out & conds[name]
+    return out
+
+
 def is_valid_compat() -> Column:
     """The original rule, in SQL three-valued logic.
 

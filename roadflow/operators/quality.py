@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.time import utc_date
-from roadflow.functions.validity import RULE_NAMES, is_valid, is_valid_compat, rule_conditions
+from roadflow.functions.validity import (
+    RULE_NAMES,
+    has_valid_metrics,
+    is_valid,
+    is_valid_compat,
+    rule_conditions,
+)
 from roadflow.schemas import RAW_COLUMNS
 
 
@@ -77,3 +85,53 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+#: Registry states in which a sensor should not be sending readings.
+OFF_DUTY_STATUSES = ("maintenance", "retired")
+
+
+def sensor_health(feeds: list[DataFrame], registry: DataFrame) -> DataFrame:
+    """Per sensor, its registry status against what it actually reports.
+
+    ``feeds`` are reading tables with ``sensor_id``, ``event_time`` and the
+    three metrics; ``registry`` has ``sensor_id`` and ``status``. One row per
+    registry entry and per unregistered sensor id seen in a feed (readings
+    with no id form one row with a NULL id): readings, readings whose time and
+    metrics are valid, the last valid event time, ``silent`` (active in the
+    registry but no valid reading) and ``off_duty_reports`` (in maintenance
+    or retired, yet sending valid readings).
+
+    The feeds are unioned and summed by sensor with partial aggregation on
+    every task, so a sensor that sends a large share of all readings is
+    combined before the shuffle. The full outer join then meets two
+    sensor-sized inputs, never the readings themselves.
+    """
+    ok = has_valid_metrics()
+    checked = reduce(
+        DataFrame.unionByName,
+        [f.select("sensor_id", "event_time", ok.alias("_ok")) for f in feeds],
+    )
+    activity = checked.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("_ok").alias("valid_readings"),
+        F.max(F.when(F.col("_ok"), F.col("event_time"))).alias("last_valid_time"),
+    )
+    entries = registry.select("sensor_id", "status", F.lit(True).alias("_registered"))
+    joined = entries.join(activity, "sensor_id", "full")
+    valid = F.coalesce(F.col("valid_readings"), F.lit(0)).cast("bigint")
+    registered = F.coalesce(F.col("_registered"), F.lit(False))
+    return joined.select(
+        "sensor_id",
+        "status",
+        registered.alias("registered"),
+        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
+        valid.alias("valid_readings"),
+        "last_valid_time",
+        (registered & F.coalesce(F.col("status") == "active", F.lit(False)) & (valid == 0)).alias(
+            "silent"
+        ),
+        (F.coalesce(F.col("status").isin(*OFF_DUTY_STATUSES), F.lit(False)) & (valid > 0)).alias(
+            "off_duty_reports"
+        ),
+    )

@@ -191,6 +191,42 @@ FROM enriched WHERE {VALID_SQL}
 GROUP BY ALL
 """
 
+# Both reading feeds, each reading's time and metrics checked, summed per sensor
+# and matched with the registry.
+SENSOR_HEALTH_SQL = """
+WITH feed AS (
+  SELECT sensor_id, timezone('UTC', event_time) AS event_time, vehicle_count, average_speed,
+         occupancy_rate FROM raw_readings
+  UNION ALL
+  SELECT sensor_id, timezone('UTC', event_time), vehicle_count, average_speed, occupancy_rate
+  FROM sensor_measurements
+),
+checked AS (
+  SELECT sensor_id, event_time,
+         (event_time IS NOT NULL AND coalesce(vehicle_count >= 0, false)
+          AND coalesce(average_speed >= 0 AND isfinite(average_speed), false)
+          AND coalesce(occupancy_rate >= 0 AND occupancy_rate <= 100, false)) AS ok
+  FROM feed
+),
+activity AS (
+  SELECT sensor_id, count(*)::BIGINT AS readings,
+         count(*) FILTER (WHERE ok)::BIGINT AS valid_readings,
+         max(event_time) FILTER (WHERE ok) AS last_valid_time
+  FROM checked GROUP BY sensor_id
+),
+registry AS (SELECT sensor_id, status, true AS registered FROM sensors)
+SELECT coalesce(r.sensor_id, a.sensor_id) AS sensor_id, r.status,
+       coalesce(r.registered, false) AS registered,
+       coalesce(a.readings, 0)::BIGINT AS readings,
+       coalesce(a.valid_readings, 0)::BIGINT AS valid_readings,
+       a.last_valid_time,
+       coalesce(r.registered, false) AND coalesce(r.status = 'active', false)
+         AND coalesce(a.valid_readings, 0) = 0 AS silent,
+       coalesce(r.status IN ('maintenance', 'retired'), false)
+         AND coalesce(a.valid_readings, 0) > 0 AS off_duty_reports
+FROM registry r FULL JOIN activity a ON r.sensor_id = a.sensor_id
+"""
+
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw readings that pass every validity rule, unchanged."""
@@ -297,3 +333,11 @@ def measurement_zone_kpis(spark: SparkSession, folder: str) -> DataFrame:
     settings = KpiSettings(lookback_minutes=0)
     return congestion_by_zone(timeline.recent_readings(enriched, settings), settings)
 
+
+
+def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered or reporting sensor: readings from both feeds against its status."""
+    return quality.sensor_health(
+        [tables.raw_readings(spark, folder), tables.sensor_measurements(spark, folder)],
+        tables.sensors(spark, folder),
+    )

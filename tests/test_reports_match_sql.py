@@ -33,6 +33,7 @@ CASES = {
     ),
     "sensor_enrichment": (readings.sensor_enrichment, readings.SENSOR_ENRICHMENT_SQL),
     "measurement_zone_kpis": (readings.measurement_zone_kpis, readings.MEASUREMENT_ZONE_KPIS_SQL),
+    "sensor_health": (readings.sensor_health, readings.SENSOR_HEALTH_SQL),
     "traffic_by_zone": (kpis.traffic_by_zone, kpis.TRAFFIC_BY_ZONE_SQL),
     "speed_by_road": (kpis.speed_by_road, kpis.SPEED_BY_ROAD_SQL),
     "congestion_by_zone": (kpis.congestion_by_zone, kpis.CONGESTION_BY_ZONE_SQL),
