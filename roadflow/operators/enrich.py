@@ -1,33 +1,62 @@
 """Lookups against the registries: sensors, roads and road classes.
 
-Registries are dimension tables keyed by a unique id. They are broadcast only
-behind a size check (``broadcast_if_small``): ``road_classes`` is a fixed
-lookup of a handful of rows, while the sensor and road registries grow with
-the network, so beyond the bound the join falls back to a shuffle join, where
-adaptive execution splits the hot sensor's partition (skew join).
+Registries are dimension tables keyed by a unique id. Every one is broadcast
+only behind a measured size check (``broadcast_if_small``): ``road_classes``
+is a fixed lookup of a handful of rows, while the sensor and road registries
+grow with the network, so beyond the bound the join falls back to a shuffle
+join, where adaptive execution splits the hot sensor's partition (skew join).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.functions.models import expected_occupancy, expected_speed
 from roadflow.functions.time import utc_date
 from roadflow.operators.quality import as_readings
 from roadflow.schemas import RAW_COLUMNS
 
-#: Most rows a registry may have to be broadcast to every task.
+#: Most rows, and most bytes of column values, a registry may have to be
+#: broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+#: Bytes counted for one value of a fixed-width type (numbers, dates, times).
+_FIXED_WIDTH_BYTES = 8
+
 
+def _value_bytes(dim: DataFrame) -> Column:
+    """Bytes of one row's values: text and binary by length, other types by a fixed width."""
+    sizes = [
+        F.coalesce(F.octet_length(dim[field.name]), F.lit(0))
+        if isinstance(field.dataType, (T.StringType, T.BinaryType))
+        else F.lit(_FIXED_WIDTH_BYTES)
+        for field in dim.schema.fields
+    ]
+    return reduce(operator.add, sizes, F.lit(0)).cast("bigint")
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast when it has at most ``max_rows`` rows.
 
-    The count is one cheap job on the dimension alone; a larger table is left
-    to Spark's shuffle joins instead of being copied to every executor.
+def broadcast_if_small(
+    dim: DataFrame,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
+    """Mark a dimension for broadcast when both its rows and its bytes are within bounds.
+
+    The size is measured, not estimated: one aggregate job over the dimension
+    alone, partial on every task, returns its row count and the total length
+    of its values. A larger table is left to Spark's shuffle joins instead of
+    being copied to every executor.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    size = dim.agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_value_bytes(dim)), F.lit(0)).alias("bytes")
+    ).first()
+    if size["rows"] <= max_rows and size["bytes"] <= max_bytes:
         return F.broadcast(dim)
     return dim
 
@@ -72,10 +101,11 @@ def sensor_enrichment(
 def road_class_lookup(readings: DataFrame, road_classes: DataFrame) -> DataFrame:
     """Add ``speed_limit`` and ``capacity`` by exact road type (case-sensitive, untrimmed).
 
-    The class table is a fixed lookup that does not grow with the data, so it
-    is always broadcast; a NULL or unknown type gets NULLs.
+    The class table is a fixed lookup that does not grow with the data, so
+    its size check passes and it is broadcast; a NULL or unknown type gets
+    NULLs.
     """
-    classes = F.broadcast(
+    classes = broadcast_if_small(
         road_classes.select(F.col("road_type").alias("_class_key"), "speed_limit", "capacity")
     )
     base = as_readings(readings)

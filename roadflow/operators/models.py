@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.config import HOURLY_BUCKET_SECONDS
 from roadflow.functions.time import time_bucket, utc_date
-from roadflow.operators.enrich import with_expected_speed
+from roadflow.operators.enrich import broadcast_if_small, with_expected_speed
 from roadflow.operators.quality import clean_readings
 
 
@@ -52,7 +52,7 @@ def speed_occupancy_calibration(readings: DataFrame, road_classes: DataFrame) ->
     model assumes 100 / 140. Both sums are partial aggregates, so each class
     reduces to two numbers per task before the shuffle.
     """
-    classes = F.broadcast(
+    classes = broadcast_if_small(
         road_classes.where(F.col("speed_limit").isNotNull()).select(
             F.col("road_type").alias("_class_key"), "speed_limit"
         )
