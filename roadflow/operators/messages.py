@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.config import EVENT_TIME_PATTERN, LOOKBACK_MINUTES
 from roadflow.functions.time import parse_event_time, utc_date, with_fallback
@@ -59,6 +60,60 @@ def dead_letters(messages: DataFrame, compat: bool = False) -> DataFrame:
     return parsed.where(_dead(compat)).select(F.col(_TEXT).alias("raw_value"))
 
 
+#: Causes of a dead letter, in the order they are tested and reported.
+DEAD_LETTER_CAUSES = ("tombstone", "blank", "mistyped_field", "not_an_object", "malformed")
+
+_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+
+
+def dead_letter_cause() -> Column:
+    """Why a dead message could not be used; to be applied to ``with_parsed`` rows.
+
+    ``tombstone``: no payload. ``blank``: a payload of no bytes or only
+    whitespace. ``mistyped_field``: one JSON object, read with the same
+    options as the readings (NaN and Infinity allowed), whose reading
+    fields do not all fit their types. ``not_an_object``: standard JSON that
+    is not an object (an array, a string, a number). ``malformed``:
+    anything else, such as plain text or JSON cut short.
+    """
+    text = F.col(_TEXT)
+    as_object = F.from_json(text, _ANY_OBJECT, {"allowNonNumericNumbers": "true"})
+    return (
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(F.col(_PARSED).isNull(), F.lit("blank"))
+        .when(as_object.isNotNull(), F.lit("mistyped_field"))
+        .when(F.try_parse_json(text).isNotNull(), F.lit("not_an_object"))
+        .otherwise(F.lit("malformed"))
+    )
+
+
+def dead_letter_causes(messages: DataFrame) -> DataFrame:
+    """Dead letters counted by cause: messages and payload bytes, one row per cause.
+
+    Every cause has a row, zero when none occurred, and the messages add up
+    to the dead letters of the same topic. One pass: conditional counts are
+    partial aggregates on every task, merged into a single row, then
+    unpivoted.
+    """
+    dead = with_parsed(messages).where(_dead(False))
+    cause = dead_letter_cause()
+    size = F.coalesce(F.octet_length("value"), F.lit(0))
+    totals = dead.agg(
+        *[F.count_if(cause == name).alias(f"{name}_n") for name in DEAD_LETTER_CAUSES],
+        *[F.sum(F.when(cause == name, size).otherwise(0)).alias(f"{name}_b") for name in DEAD_LETTER_CAUSES],
+    )
+    triples = ", ".join(
+        f"'{name}', `{name}_n`, coalesce(`{name}_b`, 0)" for name in DEAD_LETTER_CAUSES
+    )
+    return totals.selectExpr(
+        f"stack({len(DEAD_LETTER_CAUSES)}, {triples}) as (cause, messages, payload_bytes)"
+    ).select(
+        "cause",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("payload_bytes").cast("bigint").alias("payload_bytes"),
+    )
+
+
 def repair_event_time(
     parsed: DataFrame,
     pattern: str = EVENT_TIME_PATTERN,

@@ -53,3 +53,8 @@ def late_readings(
 ) -> DataFrame:
     """Valid readings per event date and how many arrived later than the lookback."""
     return messages.late_readings(tables.traffic_messages(spark, folder), lateness_minutes)
+
+
+def dead_letter_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the ingest sets aside as dead letters, counted by cause."""
+    return messages.dead_letter_causes(tables.traffic_messages(spark, folder))

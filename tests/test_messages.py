@@ -11,6 +11,7 @@ import math
 import pytest
 
 from roadflow.operators import messages
+from roadflow.plans import tables
 from roadflow.schemas import TOPIC_MESSAGE
 
 FALLBACK = _dt.datetime(1970, 1, 1)
@@ -100,3 +101,56 @@ def test_encoded_readings_parse_back_to_the_same_fields(spark, topic):
     assert messages.dead_letters(again).count() == 0
     back = messages.landed_readings(again, fallback=FALLBACK)
     assert landed.exceptAll(back).count() == 0 and back.exceptAll(landed).count() == 0
+
+
+# Made-up payloads, one or more per dead-letter cause; the last one is usable.
+CAUSE_CASES = [
+    (None, "tombstone"),
+    (b"", "blank"),
+    (b" \t\r\n ", "blank"),
+    (GOOD.replace("12", '"12"').encode(), "mistyped_field"),
+    (GOOD.replace("12", "12.5").replace("40.5", "NaN").encode(), "mistyped_field"),
+    (b'{"vehicle_count": "1", "x": NaN}', "mistyped_field"),
+    (b"[]", "not_an_object"),
+    (b'"text"', "not_an_object"),
+    (b"12", "not_an_object"),
+    (b"not json at all", "malformed"),
+    (b'{"sensor_id": "s1", "road_id"', "malformed"),
+    (b'{"a": 1,}', "malformed"),
+    (GOOD.encode(), None),
+]
+
+
+def test_dead_letter_causes_of_hand_built_payloads(spark):
+    rows = [
+        (None, value, "traffic-events", 1, i, _dt.datetime(2025, 10, 20, 9, 0, i), 0)
+        for i, (value, _) in enumerate(CAUSE_CASES)
+    ]
+    topic = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    got = {r.cause: (r.messages, r.payload_bytes) for r in messages.dead_letter_causes(topic).collect()}
+    want = {name: (0, 0) for name in messages.DEAD_LETTER_CAUSES}
+    for value, cause in CAUSE_CASES:
+        if cause is not None:
+            n, b = want[cause]
+            want[cause] = (n + 1, b + len(value or b""))
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
+def test_dead_letter_causes_add_up_to_the_dead_letters(spark, request, folder):
+    topic = tables.traffic_messages(spark, request.getfixturevalue(folder))
+    causes = messages.dead_letter_causes(topic).collect()
+    assert [r.cause for r in causes] == list(messages.DEAD_LETTER_CAUSES)
+    assert sum(r.messages for r in causes) == messages.dead_letters(topic).count()
+    by_cause = {r.cause: r for r in causes}
+    values = [r.value for r in topic.select("value").collect()]
+    assert (by_cause["tombstone"].messages, by_cause["tombstone"].payload_bytes) == (
+        sum(v is None for v in values),
+        0,
+    )
+    # Jackson skips exactly these four whitespace bytes before the first token.
+    blank = [bytes(v) for v in values if v is not None and set(bytes(v)) <= set(b" \t\r\n")]
+    assert (by_cause["blank"].messages, by_cause["blank"].payload_bytes) == (
+        len(blank),
+        sum(len(v) for v in blank),
+    )
