@@ -1,4 +1,4 @@
-"""Critical-zone episodes: unbroken runs of critical buckets per zone."""
+"""Runs of buckets per zone: critical-zone episodes and gaps with no valid reading."""
 
 from __future__ import annotations
 
@@ -38,3 +38,33 @@ def critical_zone_episodes(critical: DataFrame, bucket_seconds: int = BUCKET_SEC
             "peak_congestion_rate",
         )
     )
+
+
+def zone_bucket_gaps(bucketed: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Runs of buckets with no valid reading, between two buckets of the same zone that have one.
+
+    The KPI tables have no row for a bucket without readings; this lists those
+    holes. ``gap_start`` is the first empty bucket, ``gap_end`` the next bucket
+    with readings (exclusive), ``missing_buckets`` the empty buckets between.
+    Buckets before a zone's first reading or after its last are not gaps.
+
+    Readings are first reduced to one row per zone and bucket (partial
+    aggregation, so a busy zone is combined on the map side); the window then
+    orders a zone's buckets, which are bounded by the time span, not by
+    reading volume.
+    """
+    width = int(bucket_seconds)
+    present = bucketed.select("zone", "event_hour").distinct()
+    ordered = Window.partitionBy("zone").orderBy("event_hour")
+    paired = present.select("zone", "event_hour", F.lead("event_hour").over(ordered).alias("_next"))
+    steps = (F.unix_seconds(F.col("_next")) - F.unix_seconds(F.col("event_hour"))) / F.lit(width)
+    return (
+        paired.where(F.col("_next").isNotNull())
+        .select(
+            "zone",
+            (F.col("event_hour") + F.make_dt_interval(secs=F.lit(width))).alias("gap_start"),
+            F.col("_next").alias("gap_end"),
+            (F.floor(steps) - F.lit(1)).cast("bigint").alias("missing_buckets"),
+        )
+        .where(F.col("missing_buckets") > 0)
+    )

@@ -99,6 +99,18 @@ SELECT zone, min(event_hour) AS episode_start, max(event_hour) + INTERVAL 300 SE
 FROM runs GROUP BY zone, run
 """
 
+ZONE_BUCKET_GAPS_SQL = f"""{_recent_sql(BUCKET_SECONDS)},
+present AS (SELECT DISTINCT zone, event_hour FROM recent),
+paired AS (
+  SELECT zone, event_hour, lead(event_hour) OVER (PARTITION BY zone ORDER BY event_hour) AS next_hour
+  FROM present
+)
+SELECT zone, event_hour + INTERVAL {BUCKET_SECONDS} SECOND AS gap_start, next_hour AS gap_end,
+       ((epoch_us(next_hour) - epoch_us(event_hour)) // {BUCKET_SECONDS * 1_000_000} - 1)::BIGINT AS missing_buckets
+FROM paired
+WHERE next_hour IS NOT NULL AND next_hour > event_hour + INTERVAL {BUCKET_SECONDS} SECOND
+"""
+
 # Merging one snapshot per day, each covering its day and everything after,
 # leaves every bucket holding the snapshot of its own day, which saw all of it.
 KPI_HISTORY_UPSERT_SQL = CONGESTION_BY_ZONE_SQL
@@ -185,6 +197,11 @@ def critical_zone_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.critical_zone_episodes(critical_zones(spark, folder))
 
 
+def zone_bucket_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of five-minute buckets with no valid reading per zone, over all valid history."""
+    return episodes.zone_bucket_gaps(_recent(spark, folder, _settings(None, 0)))
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """``df`` checkpointed to the shared checkpoint folder, its lineage cut."""
     return df.checkpoint(eager=True)

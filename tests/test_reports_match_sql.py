@@ -49,6 +49,7 @@ CASES = {
     "road_speed_series": (kpis.road_speed_series, kpis.ROAD_SPEED_SERIES_SQL),
     "top_congested_zones": (kpis.top_congested_zones, kpis.TOP_CONGESTED_ZONES_SQL),
     "critical_zone_episodes": (kpis.critical_zone_episodes, kpis.CRITICAL_ZONE_EPISODES_SQL),
+    "zone_bucket_gaps": (kpis.zone_bucket_gaps, kpis.ZONE_BUCKET_GAPS_SQL),
     "kpi_history_upsert": (kpis.kpi_history_upsert, kpis.KPI_HISTORY_UPSERT_SQL),
 }
 
