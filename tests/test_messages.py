@@ -154,3 +154,44 @@ def test_dead_letter_causes_add_up_to_the_dead_letters(spark, request, folder):
         len(blank),
         sum(len(v) for v in blank),
     )
+
+
+def test_sample_topic_is_the_earliest_messages_in_broker_order(spark, odd_dir):
+    topic = tables.traffic_messages(spark, odd_dir)
+    got = [tuple(r) for r in messages.sample_topic(topic, 10).collect()]
+    frame = topic.toPandas().sort_values(["timestamp", "partition", "offset"], kind="stable").head(10)
+    want = [
+        (
+            int(r.partition),
+            int(r.offset),
+            r.timestamp.to_pydatetime(),
+            None if r.value is None else bytes(r.value).decode("utf-8", errors="replace"),
+        )
+        for r in frame.itertuples()
+    ]
+    assert got == want
+    assert len(got) == min(10, topic.count())
+
+
+def _message(i, event_time, delay_minutes, speed="40.5"):
+    """A made-up message whose broker time is ``delay_minutes`` after ``event_time``."""
+    payload = GOOD.replace("2025-10-20 07:30:15", event_time).replace("40.5", speed)
+    stamp = _dt.datetime.strptime(event_time[:19].replace("T", " "), "%Y-%m-%d %H:%M:%S")
+    broker = stamp + _dt.timedelta(minutes=delay_minutes)
+    return (None, payload.encode(), "traffic-events", 0, i, broker, 0)
+
+
+def test_late_readings_count_what_arrives_after_the_lookback(spark):
+    rows = [
+        _message(0, "2025-10-20 07:00:00", 1),
+        _message(1, "2025-10-20 07:00:00", 60),  # exactly the lookback: not late
+        _message(2, "2025-10-20 07:00:00", 60 + 1 / 60),  # one second more: late
+        _message(3, "2025-10-20 23:50:00", 36 * 60),
+        _message(4, "2025-10-20 23:50:00", 36 * 60),  # resent: counted again
+        _message(5, "2025-10-21 08:00:00", -5),  # stamped after its broker time
+        _message(6, "2025-10-21 08:00:00", 500, speed="-3.0"),  # invalid reading
+        _message(7, "2025-10-21T08:00:00Z", 500),  # unreadable time: dropped
+    ]
+    topic = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    got = {r.dt: (r.reading_count, r.late_count) for r in messages.late_readings(topic).collect()}
+    assert got == {_dt.date(2025, 10, 20): (5, 3), _dt.date(2025, 10, 21): (1, 0)}
