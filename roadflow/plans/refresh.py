@@ -5,7 +5,8 @@ window. The raw layer is scanned twice: once over all history for the
 rejects, and once over the dates the lookback touches (partition pruning on
 the stored ``dt``) for everything else. The zone aggregate that
 traffic_by_zone, congestion_by_zone and critical_zones share is computed once
-and kept (it is small: one row per zone and bucket).
+and kept (it is small: one row per zone and bucket). The large outputs are
+counted by their own writes, never scanned again for the summary.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.config import KpiSettings
@@ -29,7 +30,7 @@ from roadflow.operators.quality import clean_readings, rejected_readings
 from roadflow.operators.timeline import prune_dates, with_bucket, within_lookback
 from roadflow.schemas import KPI_TABLES, PROCESSED_COLUMNS, RAW_READING
 from roadflow.session import use_utc
-from roadflow.sources.lake import read_kpi_table, read_processed_layer, write_partitioned
+from roadflow.sources.lake import read_kpi_table, write_partitioned
 
 KPI_NAMES = tuple(KPI_TABLES)
 
@@ -47,20 +48,24 @@ class RefreshPaths:
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_rejects(readings: DataFrame, path: str | None) -> None:
+def write_rejects(readings: DataFrame, path: str | None) -> int:
     """Replace the reject location with this run's rejected readings, as JSON lines.
 
     NaN and infinite numbers are written as the JSON reader's NaN/Infinity
-    tokens, so they read back unchanged. No location, no write.
+    tokens, so they read back unchanged. No location, no write. Returns the
+    rows written, observed by the writing tasks (no second scan).
     """
     if not path:
-        return
+        return 0
+    written = Observation()
     (
         rejected_readings(readings)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .json(path)
     )
+    return int(written.get["rows"])
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -87,13 +92,14 @@ def processed_rows(readings: DataFrame, settings: KpiSettings) -> DataFrame:
     return with_bucket(clean, settings.bucket_seconds).select(*PROCESSED_COLUMNS)
 
 
-def write_processed(readings: DataFrame, path: str, settings: KpiSettings) -> None:
+def write_processed(readings: DataFrame, path: str, settings: KpiSettings) -> int:
     """Replace the processed layer's partitions for the dates this run covers.
 
     Dynamic partition overwrite: partitions of earlier dates stay as they
     were, and a rerun with the same ``as_of`` writes the same rows once.
+    Returns the rows written.
     """
-    write_partitioned(processed_rows(readings, settings), path, ["dt", "zone"], dynamic=True)
+    return write_partitioned(processed_rows(readings, settings), path, ["dt", "zone"], dynamic=True)
 
 
 def write_kpis(recent: DataFrame, analytics_path: str, settings: KpiSettings) -> None:
@@ -133,34 +139,29 @@ def refresh_kpis(
     ``stored_dt_is_event_date`` so the lookback also prunes whole partitions.
     """
     use_utc(spark)
-    write_rejects(raw, paths.rejects)
+    written = {"rejects": write_rejects(raw, paths.rejects)}
     cutoff = settings.cutoff()
     window_input = prune_dates(raw, cutoff) if stored_dt_is_event_date else raw
-    write_processed(window_input, paths.processed, settings)
+    written["processed"] = write_processed(window_input, paths.processed, settings)
     recent = with_bucket(
         within_lookback(clean_readings(window_input), cutoff), settings.bucket_seconds
     )
     write_kpis(recent, paths.analytics, settings)
-    return summarize(spark, paths, settings)
+    return summarize(spark, paths, written)
 
 
-def summarize(spark: SparkSession, paths: RefreshPaths, settings: KpiSettings) -> DataFrame:
-    """Row and reading counts of each output as written, read back from storage."""
-    cutoff = settings.cutoff()
-    processed = read_processed_layer(spark, paths.processed)
-    if cutoff is not None:
-        processed = processed.where(F.col("dt") >= F.lit(cutoff.date()))
-    parts = []
-    if paths.rejects:
-        rejects = read_rejects(spark, paths.rejects)
-    else:
-        rejects = spark.createDataFrame([], RAW_READING)
-    for name, df in (("rejects", rejects), ("processed", processed)):
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("output"), "row_count", F.col("row_count").alias("reading_count")
-            )
-        )
+def summarize(spark: SparkSession, paths: RefreshPaths, written: dict[str, int]) -> DataFrame:
+    """Row and reading counts of each output as written.
+
+    Rejects and processed rows, the two large outputs, are the counts their
+    writes observed; the four KPI tables are small and are read back from
+    storage.
+    """
+    schema = "output string, row_count bigint, reading_count bigint"
+    parts = [
+        spark.createDataFrame([(name, written[name], written[name])], schema)
+        for name in ("rejects", "processed")
+    ]
     for name in KPI_NAMES:
         table = read_kpi_table(spark, paths.analytics, name)
         parts.append(

@@ -7,7 +7,8 @@ into a number or move partition columns last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.schemas import KPI_TABLES, PROCESSED_READING, RAW_READING
@@ -43,8 +44,8 @@ def write_partitioned(
     partition_by: list[str],
     mode: str = "overwrite",
     dynamic: bool = False,
-) -> None:
-    """Write Parquet partitioned by ``partition_by``.
+) -> int:
+    """Write Parquet partitioned by ``partition_by``; return the number of rows written.
 
     Rows are first rebalanced on the partition columns, so each task writes
     few files per partition instead of one per value it meets. Adaptive
@@ -52,14 +53,21 @@ def write_partitioned(
     day) across several tasks instead of sending it all to one.
     ``dynamic`` replaces only the partitions present in ``df``; otherwise an
     overwrite replaces the whole table.
+
+    The row count is observed by the write itself, after the rebalance, so it
+    is taken in the writing tasks (each counted once even when retried) and
+    costs no second scan.
     """
     clustered = df.hint("rebalance", *partition_by) if partition_by else df
+    written = Observation()
+    clustered = clustered.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = clustered.write.mode(mode).option(
         "partitionOverwriteMode", "dynamic" if dynamic else "static"
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return int(written.get["rows"])
 
 
 def write_raw_layer(readings: DataFrame, path: str, mode: str = "append") -> None:

@@ -90,6 +90,29 @@ def test_kpi_refresh_laws(spark, mid_dir, scratch):
     assert critical.exceptAll(congestion).count() == 0
     second = {r.output: r for r in lake.kpi_refresh(spark, mid_dir, as_of=as_of, storage=storage).collect()}
     assert second == first
+    # The counts the writes observed equal what storage holds afterwards.
+    from roadflow.plans.refresh import read_rejects
+    from roadflow.sources.lake import read_processed_layer
+
+    stored_rejects = read_rejects(spark, storage.resolve(storage.bad_records)).count()
+    cutoff_day = KpiSettings(as_of=as_of, lookback_minutes=60).cutoff().date()
+    stored_processed = (
+        read_processed_layer(spark, storage.resolve(storage.processed))
+        .where(F.col("dt") >= F.lit(cutoff_day))
+        .count()
+    )
+    assert (first["rejects"].row_count, first["processed"].row_count) == (stored_rejects, stored_processed)
+    assert stored_rejects > 0 and stored_processed > 0
+
+
+def test_partitioned_write_reports_rows_written(spark, scratch):
+    from roadflow.schemas import RAW_READING
+    from roadflow.sources.lake import write_partitioned
+
+    empty = spark.createDataFrame([], RAW_READING)
+    assert write_partitioned(empty, os.path.join(scratch, "empty"), ["dt", "zone"]) == 0
+    rows = spark.range(25).selectExpr("id", "cast(id % 3 as string) as zone")
+    assert write_partitioned(rows, os.path.join(scratch, "some"), ["zone"]) == 25
 
 
 def test_publish_overwrite_keeps_counts_and_append_adds_them(spark, mid_dir, scratch):
