@@ -32,7 +32,7 @@ from roadflow.sources.catalog import CatalogTarget
 from roadflow.sources.lake import read_raw_layer
 from roadflow.sources.topic import TopicSource, write_messages
 from roadflow.streaming.ingest import IngestSettings, run_ingest
-from roadflow.streaming.live_kpis import LiveKpiSettings, run_live_kpis
+from roadflow.streaming.live_kpis import LiveKpiSettings, read_live_kpis, run_live_kpis
 
 #: File name of the topic export inside an input folder.
 TOPIC_EXPORT = "traffic_messages.parquet"
@@ -131,7 +131,7 @@ def _live(spark, folder, output, fallback_time, table_path, checkpoint_path):
         bounded=True,
     )
     run_live_kpis(spark, topic_export(folder).read_stream(spark), settings)
-    return spark.read.parquet(table_path)
+    return read_live_kpis(spark, settings)
 
 
 def stream_traffic_by_zone(

@@ -7,10 +7,18 @@ state holds one small row per zone and bucket (bounded by the zones and the
 covered time span, not by the reading volume). Partial aggregation runs
 before the state shuffle, so a busy zone is combined on the map side.
 
-Each micro-batch publishes the complete result through ``foreachBatch`` as a
-whole-table overwrite of a Parquet table; replaying a batch after a failure
-rewrites the same result from the checkpointed state, so a restart neither
-loses nor double-counts readings.
+The query runs in update mode: each micro-batch emits only the zone buckets
+it changed, with their new totals. ``foreachBatch`` merges those into a
+Parquet table partitioned by ``dt``: only the dates the batch touched are
+read, their changed buckets replaced, and those dates rewritten by dynamic
+partition overwrite, so the cost of a batch follows what it changed, not
+the whole history. Replaying a batch after a failure recomputes the same
+changed rows from the checkpointed state and merges them again to the same
+table, so a restart neither loses nor double-counts readings.
+
+Critical zones are kept as the full congestion table and filtered by the
+threshold when read, so a bucket that late readings pull below the threshold
+leaves the result.
 """
 
 from __future__ import annotations
@@ -18,8 +26,10 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.config import CONGESTION_THRESHOLD, EVENT_TIME_PATTERN, TRIGGER_INTERVAL, KpiSettings
@@ -28,7 +38,7 @@ from roadflow.operators.kpis import zone_measures
 from roadflow.operators.messages import landed_readings
 from roadflow.operators.timeline import with_bucket
 from roadflow.schemas import CONGESTION_BY_ZONE, TRAFFIC_BY_ZONE
-from roadflow.session import use_utc
+from roadflow.session import ensure_checkpoint_dir, use_utc
 
 
 @dataclass(frozen=True)
@@ -57,31 +67,82 @@ def live_zone_measures(messages: DataFrame, settings: LiveKpiSettings) -> DataFr
     return zone_measures(valid, settings.kpi)
 
 
-def _project(measures: DataFrame, output: str, congestion_threshold: float) -> DataFrame:
+#: Key of a stored live KPI row; the table is partitioned by its first column.
+LIVE_KEYS = ["dt", "event_hour", "zone"]
+
+
+def stored_schema(output: str) -> T.StructType:
+    """Schema of the table a live output is kept in."""
     if output == "traffic_by_zone":
-        return measures.select(*TRAFFIC_BY_ZONE.fieldNames())
-    if output == "critical_zones":
-        return measures.where(F.col("congestion_rate") >= F.lit(float(congestion_threshold))).select(
-            *CONGESTION_BY_ZONE.fieldNames()
-        )
-    if output == "congestion_by_zone":
-        return measures.select(*CONGESTION_BY_ZONE.fieldNames())
+        return TRAFFIC_BY_ZONE
+    if output in ("congestion_by_zone", "critical_zones"):
+        return CONGESTION_BY_ZONE
     raise ValueError(f"unknown live output {output!r}")
 
 
+def _threshold(settings: LiveKpiSettings) -> float:
+    return float(settings.kpi.congestion_threshold if settings.kpi else CONGESTION_THRESHOLD)
+
+
+def _read_stored(spark: SparkSession, settings: LiveKpiSettings) -> DataFrame:
+    schema = stored_schema(settings.output)
+    return spark.read.schema(schema).parquet(settings.table_path).select(*schema.fieldNames())
+
+
+def read_live_kpis(spark: SparkSession, settings: LiveKpiSettings) -> DataFrame:
+    """The live output as it stands: the stored table, filtered for critical zones."""
+    table = _read_stored(spark, settings)
+    if settings.output == "critical_zones":
+        table = table.where(F.col("congestion_rate") >= F.lit(_threshold(settings)))
+    return table
+
+
+def _ensure_table(spark: SparkSession, settings: LiveKpiSettings) -> None:
+    """Create the stored table empty (typed, partitioned by dt) when it does not exist yet."""
+    try:
+        _read_stored(spark, settings)
+    except AnalysisException:
+        empty = spark.createDataFrame([], stored_schema(settings.output))
+        empty.write.mode("overwrite").partitionBy(LIVE_KEYS[0]).parquet(settings.table_path)
+
+
+def merge_changed(spark: SparkSession, changed: DataFrame, settings: LiveKpiSettings) -> None:
+    """Replace the changed buckets in the stored table, rewriting only the dates they fall on.
+
+    ``changed`` holds the new totals of every bucket a micro-batch updated.
+    It is checkpointed first, so the stateful batch runs once; the merged
+    dates are checkpointed before the write, since they are read from the
+    very table they overwrite.
+    """
+    changed = changed.checkpoint(eager=True)
+    dates = [r[0] for r in changed.select(LIVE_KEYS[0]).distinct().collect()]
+    if not dates:
+        return
+    current = _read_stored(spark, settings).where(F.col(LIVE_KEYS[0]).isin(dates))
+    kept = current.join(changed.select(*LIVE_KEYS), LIVE_KEYS, "left_anti")
+    merged = kept.unionByName(changed).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LIVE_KEYS[0])
+        .parquet(settings.table_path)
+    )
+
+
 def start_live_kpis(messages: DataFrame, settings: LiveKpiSettings) -> StreamingQuery:
     """Start the stateful query that keeps ``settings.table_path`` current."""
-    use_utc(messages.sparkSession)
+    spark = messages.sparkSession
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    _ensure_table(spark, settings)
     measures = live_zone_measures(messages, settings)
-    threshold = settings.kpi.congestion_threshold if settings.kpi else CONGESTION_THRESHOLD
+    columns = stored_schema(settings.output).fieldNames()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _project(batch, settings.output, threshold).write.mode("overwrite").parquet(
-            settings.table_path
-        )
+        merge_changed(batch.sparkSession, batch.select(*columns), settings)
 
     writer = (
-        measures.writeStream.outputMode("complete")
+        measures.writeStream.outputMode("update")
         .option("checkpointLocation", settings.checkpoint_path)
         .foreachBatch(publish)
     )

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import functions as F
 
+from compare import rows_of
 from roadflow.config import KpiSettings, StoragePaths
 from roadflow.operators import kpis
 from roadflow.operators.messages import dead_letters, landed_readings
@@ -89,3 +90,37 @@ def test_refresh_cycle_repeats_its_counts_without_new_messages(spark, odd_dir, s
     settings = KpiSettings(as_of=as_of, lookback_minutes=60)
     recent = recent_readings(batch_landed(spark, odd_dir), settings)
     assert first[0]["count"] == kpis.traffic_by_zone(recent).count()
+
+
+def test_live_kpis_merge_many_micro_batches_into_the_batch_result(spark, odd_dir, scratch):
+    """Four micro-batches over a shuffled topic: later batches update buckets earlier ones wrote."""
+    from roadflow.sources.topic import TopicSource
+    from roadflow.streaming.live_kpis import LiveKpiSettings, read_live_kpis, run_live_kpis
+
+    topic_path = f"{scratch}/topic"
+    tables.traffic_messages(spark, odd_dir).repartition(4).write.parquet(topic_path)
+    source = TopicSource(format="parquet", path=topic_path, options={"maxFilesPerTrigger": "1"})
+    kpi = KpiSettings(lookback_minutes=0)
+    landed = recent_readings(batch_landed(spark, odd_dir), kpi)
+    expected = {
+        "traffic_by_zone": kpis.traffic_by_zone(landed),
+        "critical_zones": kpis.critical_zones(kpis.congestion_by_zone(landed, kpi)),
+    }
+    for output, batch in expected.items():
+        settings = LiveKpiSettings(
+            table_path=f"{scratch}/{output}",
+            checkpoint_path=f"{scratch}/{output}_checkpoint",
+            output=output,
+            kpi=kpi,
+            fallback_time=REPORT_FALLBACK_TIME,
+            bounded=True,
+        )
+        run_live_kpis(spark, source.read_stream(spark), settings)
+        live = read_live_kpis(spark, settings)
+        assert live.columns == batch.columns
+        # Means summed across batches in another order differ only in the last bits.
+        want = rows_of(tuple(r) for r in batch.collect())
+        assert rows_of(tuple(r) for r in live.collect()) == want, output
+        # A second run on the same checkpoint finds nothing new and changes nothing.
+        run_live_kpis(spark, source.read_stream(spark), settings)
+        assert rows_of(tuple(r) for r in read_live_kpis(spark, settings).collect()) == want, output
