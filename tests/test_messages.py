@@ -195,3 +195,29 @@ def test_late_readings_count_what_arrives_after_the_lookback(spark):
     topic = spark.createDataFrame(rows, TOPIC_MESSAGE)
     got = {r.dt: (r.reading_count, r.late_count) for r in messages.late_readings(topic).collect()}
     assert got == {_dt.date(2025, 10, 20): (5, 3), _dt.date(2025, 10, 21): (1, 0)}
+
+
+def test_event_time_repair_reads_exact_times_and_falls_back_otherwise(spark):
+    texts = [
+        "2025-10-20 07:30:15",
+        None,
+        "2025-10-20T07:30:15Z",
+        "2025-10-20T07:30:15",
+        "2025-10-20 07:30:15.250",
+        "2025-02-30 10:00:00",  # no such day
+        "",
+        "soon",
+    ]
+    rows = []
+    for i, text in enumerate(texts):
+        value = GOOD.replace('"2025-10-20 07:30:15"', "null" if text is None else f'"{text}"')
+        rows.append((None, value.encode(), "traffic-events", 2, i, _dt.datetime(2025, 10, 20, 8, 0, 0), 0))
+    rows.append((None, b'{"sensor_id": "s1"}', "traffic-events", 2, len(texts), _dt.datetime(2025, 10, 20, 8), 0))
+    topic = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    repaired = messages.repair_event_time(messages.parse_messages(topic), fallback=FALLBACK)
+    assert repaired.columns == ["partition", "offset", "event_time_text", "event_time", "dt"]
+    got = {r.offset: (r.event_time_text, r.event_time, r.dt) for r in repaired.collect()}
+    good = _dt.datetime(2025, 10, 20, 7, 30, 15)
+    want = {i: (text, good if i == 0 else FALLBACK) for i, text in enumerate(texts)}
+    want[len(texts)] = (None, FALLBACK)
+    assert got == {i: (text, ts, ts.date()) for i, (text, ts) in want.items()}
