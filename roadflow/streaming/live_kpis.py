@@ -38,7 +38,7 @@ from roadflow.operators.kpis import zone_measures
 from roadflow.operators.messages import landed_readings
 from roadflow.operators.timeline import with_bucket
 from roadflow.schemas import CONGESTION_BY_ZONE, TRAFFIC_BY_ZONE
-from roadflow.session import ensure_checkpoint_dir, use_utc
+from roadflow.session import use_utc
 
 
 @dataclass(frozen=True)
@@ -106,21 +106,30 @@ def _ensure_table(spark: SparkSession, settings: LiveKpiSettings) -> None:
         empty.write.mode("overwrite").partitionBy(LIVE_KEYS[0]).parquet(settings.table_path)
 
 
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` (replacing what a previous batch left) and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def merge_changed(spark: SparkSession, changed: DataFrame, settings: LiveKpiSettings) -> None:
     """Replace the changed buckets in the stored table, rewriting only the dates they fall on.
 
     ``changed`` holds the new totals of every bucket a micro-batch updated.
-    It is checkpointed first, so the stateful batch runs once; the merged
-    dates are checkpointed before the write, since they are read from the
-    very table they overwrite.
+    It is staged first, so the stateful batch runs once; the merged dates are
+    staged before the write, since they are read from the very table they
+    overwrite. Both staging folders sit under the query's checkpoint location
+    and are overwritten by every batch, so they hold one batch at most and a
+    replayed batch simply writes them again.
     """
-    changed = changed.checkpoint(eager=True)
+    staging = f"{settings.checkpoint_path.rstrip('/')}/merge_staging"
+    changed = _staged(spark, changed, f"{staging}/changed")
     dates = [r[0] for r in changed.select(LIVE_KEYS[0]).distinct().collect()]
     if not dates:
         return
     current = _read_stored(spark, settings).where(F.col(LIVE_KEYS[0]).isin(dates))
     kept = current.join(changed.select(*LIVE_KEYS), LIVE_KEYS, "left_anti")
-    merged = kept.unionByName(changed).checkpoint(eager=True)
+    merged = _staged(spark, kept.unionByName(changed), f"{staging}/merged")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -133,7 +142,6 @@ def start_live_kpis(messages: DataFrame, settings: LiveKpiSettings) -> Streaming
     """Start the stateful query that keeps ``settings.table_path`` current."""
     spark = messages.sparkSession
     use_utc(spark)
-    ensure_checkpoint_dir(spark)
     _ensure_table(spark, settings)
     measures = live_zone_measures(messages, settings)
     columns = stored_schema(settings.output).fieldNames()
