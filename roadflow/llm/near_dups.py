@@ -11,8 +11,9 @@ That count allows two short cuts that lose no candidate:
   ``matches`` coordinates still meet in one of the others. Shared boilerplate
   makes exactly those frequent postings.
 * skip: classes already known to be connected need no further comparison. A
-  crowded posting is first compared with single members, which joins the bulk
-  of a large group; then only pairs from different components are listed.
+  crowded posting is first compared with its most typical member, which joins
+  the bulk of a large group. Of the rest, only pairs from different components
+  are listed whose shingles that stand in any other text could suffice.
 
 Every link is confirmed on the two full shingle sets.
 """
@@ -35,7 +36,9 @@ SIMILARITY = 75
 #: With 32 coordinates, a pair at similarity 0.75 agrees on fewer than 12 about once in 100,000 pairs.
 COORDINATES = 32
 MATCHES = 12
-#: Rounds of comparing crowded postings with single members, before all remaining pairs are listed.
+#: Postings of up to so many classes have all their pairs listed at once; crowded ones are first
+#: compared with single members, in so many rounds.
+FEW = 8
 STAR_ROUNDS = 3
 
 
@@ -68,13 +71,17 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 
 def postings(classes: DataFrame, coordinates: int = COORDINATES, matches: int = MATCHES) -> DataFrame:
-    """(slot, set_id): each class under its rarer coordinate-value pairs that another class shares."""
+    """(slot, set_id, common): each class under its rarer coordinate-value pairs that another class shares.
+
+    ``common`` counts all pairs it shares; the least edited of many copies has most.
+    """
     values = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 4 * i + 1, 4)) for i in range(coordinates)])
     posted = classes.select("set_id", F.explode(values).alias("slot"))
     shared = posted.groupBy("slot").count().filter("count > 1")
     frequent_first = F.sort_array(F.collect_list(F.struct("count", "slot")), asc=False)
     ranked = posted.join(shared, "slot").groupBy("set_id").agg(frequent_first.alias("slots"))
-    return ranked.select("set_id", F.explode(F.slice("slots", matches, coordinates)).alias("entry")).select("entry.slot", "set_id")
+    entries = F.explode(F.slice("slots", matches, coordinates)).alias("entry")
+    return ranked.select("set_id", F.size("slots").alias("common"), entries).select("entry.slot", "set_id", "common")
 
 
 def full_sets(documents: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
@@ -115,36 +122,74 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, matches: in
     )
 
 
+def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set_id, shared): how many shingles of each member stand in another member as well."""
+    shingles = sets.join(members.select("set_id").distinct(), "set_id").select("set_id", F.explode("shingles").alias("shingle"))
+    several = shingles.groupBy("shingle").count().filter("count > 1").select("shingle")
+    return shingles.join(several, "shingle").groupBy("set_id").agg(F.count("*").alias("shared"))
+
+
+def _possible(members: DataFrame, others: DataFrame, similarity: int, once: bool = False) -> DataFrame:
+    """Pairs (a, b) of different components in one slot whose shared shingles could make them similar enough.
+
+    With ``once``, both sides are the same members with all their ``slots``, and
+    a pair is made only in the least slot that both stand in.
+    """
+    columns = ["slot", "set_id", "root", "n_shingles", "shared", *(["slots"] if once else [])]
+    left = others.select(*[F.col(c).alias(f"{c}_x") for c in columns])
+    most = F.least("shared", "shared_x") * (100 + similarity)
+    enough = most >= similarity * (F.col("n_shingles") + F.col("n_shingles_x"))
+    apart = F.col("root") != F.col("root_x")
+    if once:
+        apart = (F.col("root") < F.col("root_x")) & (F.col("slot") == F.array_min(F.array_intersect("slots", "slots_x")))
+    pairs = members.join(left, (F.col("slot") == F.col("slot_x")) & enough & apart)
+    return pairs.select(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).distinct()
+
+
+def _with_slots(members: DataFrame) -> DataFrame:
+    return members.join(members.groupBy("set_id").agg(F.collect_list("slot").alias("slots")), "set_id")
+
+
 def _links(documents: DataFrame, signed: DataFrame, similarity: int) -> DataFrame | None:
     """(node, root) of the classes that have a link to another class; None without any."""
     known = signed.filter("set_id IS NOT NULL")
     one = F.min(F.struct("doc_id", "text_hash")).alias("one")
     classes = written(known.groupBy("set_id").agg(F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"), one), "classes")
-    posts = written(postings(classes), "postings")
-    n_posts = posts.count()
+    posts = postings(classes)
+    posts = posts.join(posts.groupBy("slot").agg(F.count("*").alias("members")).filter("members > 1"), "slot")
+    posts = written(posts.join(classes.select("set_id", "n_shingles"), "set_id").withColumn("shared", F.col("n_shingles")), "postings")
+    if not posts.limit(1).count():
+        return None
     wanted = classes.join(posts.select("set_id").distinct(), "set_id").select("one.doc_id", "one.text_hash", "set_id")
-    sets, links, roots = None, None, None
+    sets = written(full_sets(documents, wanted), "sets")
+    few = posts.filter(F.col("members") <= FEW).withColumn("root", F.col("set_id"))
+    open_posts, links = posts.filter(F.col("members") > FEW).withColumn("root", F.col("set_id")), None
     for turn in range(STAR_ROUNDS + 1):
-        members = posts.withColumn("root", F.col("set_id"))
-        if roots is not None:
-            members = posts.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        grouped = members.groupBy("slot", "root").count().groupBy("slot")
-        apart = grouped.agg(((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))) / 2).alias("apart"))
-        open_pairs = apart.agg(F.sum("apart")).first()[0] or 0
-        if not open_pairs:
-            break
-        every = turn == STAR_ROUNDS or open_pairs <= 8 * n_posts
-        left = members.select("slot", F.col("set_id").alias("x"), F.col("root").alias("root_x"))
-        if not every:
-            chosen = F.min_by(F.struct("x", "root_x"), F.xxhash64("x", F.lit(turn))).alias("hub")
-            left = left.groupBy("slot").agg(chosen).select("slot", "hub.*")
-        pairs = left.join(members, "slot").filter(F.col("root_x") < F.col("root") if every else F.col("root_x") != F.col("root"))
-        pairs = pairs.select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
-        sets = sets or written(full_sets(documents, wanted), "sets")
+        if turn < STAR_ROUNDS:
+            typical = F.max_by(F.struct("set_id", "root", "n_shingles", "shared"), F.struct("common", "set_id")).alias("hub")
+            hubs = written(open_posts.groupBy("slot").agg(typical).select("slot", "hub.*"), "hubs")
+            pairs = _possible(open_posts, hubs, similarity)
+        else:
+            listed = _with_slots(open_posts)
+            pairs = _possible(listed, listed, similarity, once=True)
+        if not turn:
+            listed = _with_slots(few)
+            pairs = pairs.union(_possible(listed, listed, similarity, once=True)).distinct()
         found = written(confirmed(pairs, classes, sets, MATCHES, similarity), "links")
         links = found if links is None else links.union(found)
         roots = connected_components(links)
-        if every:
+        if turn == STAR_ROUNDS:
+            break
+        met = hubs.select("slot", "set_id", F.lit(0).alias("met"))  # a hub has met its whole posting and is not chosen again
+        rooted = open_posts.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").join(met, ["slot", "set_id"], "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "set_id")).withColumn("common", F.coalesce("met", "common")).drop("met")
+        apart = rooted.groupBy("slot").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("slot")
+        rooted = written(rooted.join(apart, "slot"), "open-postings")
+        # Only members of open postings can still gain a link, so only shingles shared among them count.
+        shared = _shared_shingles(rooted, sets)
+        open_posts = rooted.drop("shared").join(shared, "set_id").filter(100 * F.col("shared") >= similarity * F.col("n_shingles"))
+        open_posts = written(open_posts, "open-postings")
+        if not open_posts.limit(1).count():
             break
     return roots
 

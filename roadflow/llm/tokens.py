@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadflow.llm.tables import slices, table
 
@@ -170,7 +171,7 @@ def decode_documents(encoded: DataFrame, settings: str) -> DataFrame:
                 decoded = pa.array(texts, pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
