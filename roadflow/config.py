@@ -97,3 +97,8 @@ def resolve_path(path: str | None, base: str = "") -> str | None:
     if path.startswith("/"):
         return base.rstrip("/") + path
     return path
+
+
+def settings_at(as_of=None, lookback_minutes: int = LOOKBACK_MINUTES, **kw) -> KpiSettings:
+    """KPI settings for a refresh at ``as_of``; without one the lookback is off and every valid reading counts."""
+    return KpiSettings(as_of=as_of, lookback_minutes=0 if as_of is None else lookback_minutes, **kw)

@@ -59,28 +59,32 @@ def _bucket_start(ts: _dt.datetime, bucket_seconds: int) -> _dt.datetime:
     return epoch + _dt.timedelta(microseconds=micros - micros % width)
 
 
+def cut_bucket(bucketed: DataFrame, settings: KpiSettings) -> DataFrame | None:
+    """The bucket that the cutoff falls inside, over its readings from the cutoff on; None if it falls between two."""
+    cutoff = settings.cutoff()
+    start = None if cutoff is None else _bucket_start(cutoff, settings.bucket_seconds)
+    if start == cutoff:
+        return None
+    end = start + _dt.timedelta(seconds=settings.bucket_seconds)
+    inside = (F.col("event_time") >= timestamp_literal(cutoff)) & (F.col("event_time") < timestamp_literal(end))
+    return congestion_from_sums(zone_bucket_sums(bucketed.where(inside), settings))
+
+
+def whole_buckets(sums: DataFrame, settings: KpiSettings) -> DataFrame:
+    """congestion_by_zone of every bucket that starts at the cutoff or later."""
+    cutoff = settings.cutoff()
+    return congestion_from_sums(sums if cutoff is None else sums.where(F.col("event_hour") >= timestamp_literal(cutoff)))
+
+
 def snapshot(bucketed: DataFrame, sums: DataFrame, settings: KpiSettings) -> DataFrame:
     """congestion_by_zone for one refresh, from the bucket sums and the cutoff's bucket.
 
     ``bucketed`` holds the valid readings with their ``event_hour``; ``sums``
     is ``zone_bucket_sums`` over (at least) every reading from the cutoff on.
     """
-    cutoff = settings.cutoff()
-    if cutoff is None:
-        return congestion_from_sums(sums)
-    start = _bucket_start(cutoff, settings.bucket_seconds)
-    if start == cutoff:
-        return congestion_from_sums(sums.where(F.col("event_hour") >= timestamp_literal(cutoff)))
-    end = start + _dt.timedelta(seconds=settings.bucket_seconds)
-    whole = sums.where(F.col("event_hour") >= timestamp_literal(end))
-    partial = zone_bucket_sums(
-        bucketed.where(
-            (F.col("event_time") >= timestamp_literal(cutoff))
-            & (F.col("event_time") < timestamp_literal(end))
-        ),
-        settings,
-    )
-    return congestion_from_sums(whole.unionByName(partial))
+    partial = cut_bucket(bucketed, settings)
+    whole = whole_buckets(sums, settings)
+    return whole if partial is None else whole.unionByName(partial)
 
 
 def upsert(history: DataFrame, snapshot: DataFrame, keys: list[str]) -> DataFrame:

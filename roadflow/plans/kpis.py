@@ -1,16 +1,14 @@
 """KPI reports over the raw readings: zone and road aggregates, dashboards, episodes.
 
-The lookback is off by default here (every valid reading counts); pass
-``as_of`` and ``lookback_minutes`` to restrict to a refresh window.
+With ``as_of``, a report covers the valid readings of the ``lookback_minutes``
+before it and later. Without it, every valid reading counts.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, KpiSettings
+from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, LOOKBACK_MINUTES, KpiSettings, settings_at
 from roadflow.operators import episodes, history, kpis, reports
 from roadflow.operators.quality import clean_readings
 from roadflow.operators.timeline import recent_readings, with_bucket, within_lookback
@@ -18,6 +16,7 @@ from roadflow.plans import tables
 from roadflow.plans.readings import READINGS_SQL, VALID_SQL, bucket_sql
 from roadflow.schemas import CONGESTION_BY_ZONE
 from roadflow.session import ensure_checkpoint_dir
+from roadflow.sources.lake import read_layer
 
 
 def _recent_sql(seconds: int) -> str:
@@ -117,32 +116,30 @@ KPI_HISTORY_UPSERT_SQL = CONGESTION_BY_ZONE_SQL
 
 
 def _settings(as_of, lookback_minutes: int, bucket_seconds: int = BUCKET_SECONDS, **kw) -> KpiSettings:
-    return KpiSettings(
-        as_of=as_of, lookback_minutes=lookback_minutes, bucket_seconds=bucket_seconds, **kw
-    )
+    return settings_at(as_of, lookback_minutes, bucket_seconds=bucket_seconds, **kw)
 
 
 def _recent(spark, folder, settings) -> DataFrame:
     return recent_readings(tables.raw_readings(spark, folder), settings)
 
 
-def traffic_by_zone(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def traffic_by_zone(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Vehicle volume, speed and occupancy per zone and five-minute bucket."""
     return kpis.traffic_by_zone(_recent(spark, folder, _settings(as_of, lookback_minutes)))
 
 
-def speed_by_road(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def speed_by_road(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Mean speed and volume per road and five-minute bucket."""
     return kpis.speed_by_road(_recent(spark, folder, _settings(as_of, lookback_minutes)))
 
 
-def congestion_by_zone(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def congestion_by_zone(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Share of congested readings per zone and five-minute bucket."""
     settings = _settings(as_of, lookback_minutes)
     return kpis.congestion_by_zone(_recent(spark, folder, settings), settings)
 
 
-def critical_zones(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def critical_zones(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Zone buckets whose congestion rate reaches the critical threshold."""
     settings = _settings(as_of, lookback_minutes)
     return kpis.critical_zones(
@@ -150,44 +147,44 @@ def critical_zones(spark: SparkSession, folder: str, as_of=None, lookback_minute
     )
 
 
-def hourly_traffic_by_zone(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def hourly_traffic_by_zone(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Traffic by zone per UTC clock hour."""
     settings = _settings(as_of, lookback_minutes, HOURLY_BUCKET_SECONDS)
     return kpis.traffic_by_zone(_recent(spark, folder, settings))
 
 
-def hourly_speed_by_road(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def hourly_speed_by_road(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Speed by road per UTC clock hour."""
     settings = _settings(as_of, lookback_minutes, HOURLY_BUCKET_SECONDS)
     return kpis.speed_by_road(_recent(spark, folder, settings))
 
 
 def hourly_congestion_by_zone(
-    spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0
+    spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES
 ) -> DataFrame:
     """Congestion by zone per UTC clock hour."""
     settings = _settings(as_of, lookback_minutes, HOURLY_BUCKET_SECONDS)
     return kpis.congestion_by_zone(_recent(spark, folder, settings), settings)
 
 
-def hourly_critical_zones(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def hourly_critical_zones(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Critical zones per UTC clock hour."""
     settings = _settings(as_of, lookback_minutes, HOURLY_BUCKET_SECONDS)
     congestion = kpis.congestion_by_zone(_recent(spark, folder, settings), settings)
     return kpis.critical_zones(congestion, settings.congestion_threshold)
 
 
-def zone_volume_series(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def zone_volume_series(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Dashboard series: mean vehicle count per zone over time, oldest first."""
     return reports.zone_volume_series(traffic_by_zone(spark, folder, as_of, lookback_minutes))
 
 
-def road_speed_series(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def road_speed_series(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Dashboard series: mean speed per road over time, oldest first."""
     return reports.road_speed_series(speed_by_road(spark, folder, as_of, lookback_minutes))
 
 
-def top_congested_zones(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0) -> DataFrame:
+def top_congested_zones(spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Dashboard list: the twenty newest, most congested zone buckets."""
     return reports.top_congested_zones(congestion_by_zone(spark, folder, as_of, lookback_minutes))
 
@@ -211,51 +208,41 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 HISTORY_CHECKPOINT_EVERY = 8
 
 
+def _stored_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """What earlier runs stored, or None before the first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return read_layer(spark, path, CONGESTION_BY_ZONE) if exists else None
+
+
 def kpi_history_upsert(
     spark: SparkSession,
     folder: str,
     history_path: str | None = None,
     as_ofs=None,
-    lookback_minutes: int = 24 * 60,
+    lookback_minutes: int = LOOKBACK_MINUTES,
 ) -> DataFrame:
-    """Merge one congestion snapshot per refresh into a growing history table.
-
-    ``as_ofs`` are the refresh times, in increasing order; by default one
-    refresh at the end of every day the readings cover, each looking back one
-    day. The readings are scanned once into per-bucket sums (checkpointed);
-    every snapshot is derived from them (see ``operators.history``).
-    Snapshots are merged in order, a few at a time in one shuffle
-    (``upsert_many``); after each group the history is checkpointed to the
-    shared checkpoint folder, which cuts the lineage so a lost executor
-    recomputes one group of small merges, not all of them, and it is written
-    to ``history_path`` when one is given.
+    """Merge the zone congestion snapshots of several refreshes into the stored history.
+
+    ``as_ofs`` are the refresh times, in increasing order; without them one
+    refresh covers all readings. A key takes the row of the last refresh that
+    produced it, and every other stored row stays. A refresh sees all readings
+    from its cutoff on, so later refreshes repeat the whole buckets of the
+    first: those are merged once, and each refresh adds only the bucket that
+    its cutoff falls inside. The merged history is written to the checkpoint
+    folder before it replaces ``history_path``.
     """
     ensure_checkpoint_dir(spark)
     bucketed = with_bucket(clean_readings(tables.raw_readings(spark, folder)))
-    if as_ofs is None:
-        # Sum every bucket once; the covered days are read from the sums.
-        sums = _checkpointed(history.zone_bucket_sums(bucketed, _settings(None, 0)))
-        days = sums.select("dt").distinct().orderBy("dt").collect()
-        runs = [_settings(_end_of_day(r["dt"]), lookback_minutes) for r in days]
-    else:
-        runs = [_settings(as_of, lookback_minutes) for as_of in as_ofs]
-        sums = None
+    runs = [_settings(as_of, lookback_minutes) for as_of in ([None] if as_ofs is None else as_ofs)]
+    merged = _stored_history(spark, history_path) if history_path else None
     if not runs:
-        return spark.createDataFrame([], CONGESTION_BY_ZONE)
-    if sums is None:
-        first = within_lookback(bucketed, runs[0].cutoff())
-        sums = _checkpointed(history.zone_bucket_sums(first, runs[0]))
-    keys = list(history.ZONE_KEYS)
-    merged = None
-    for start in range(0, len(runs), HISTORY_CHECKPOINT_EVERY):
-        group = runs[start : start + HISTORY_CHECKPOINT_EVERY]
-        snapshots = [history.snapshot(bucketed, sums, settings) for settings in group]
-        merged = _checkpointed(history.upsert_many(merged, snapshots, keys))
-        if history_path:
-            merged.write.mode("overwrite").parquet(history_path)
-    return merged if not history_path else spark.read.schema(merged.schema).parquet(history_path)
-
-
-def _end_of_day(day):
-    return _dt.datetime(day.year, day.month, day.day) + _dt.timedelta(days=1)
-
+        return merged if merged is not None else spark.createDataFrame([], CONGESTION_BY_ZONE)
+    sums = history.zone_bucket_sums(within_lookback(bucketed, runs[0].cutoff()), runs[0])
+    cut = [bucket for run in runs if (bucket := history.cut_bucket(bucketed, run)) is not None]
+    snapshots = [history.whole_buckets(sums, runs[0]), *cut]
+    for start in range(0, len(snapshots), HISTORY_CHECKPOINT_EVERY):
+        merged = _checkpointed(history.upsert_many(merged, snapshots[start : start + HISTORY_CHECKPOINT_EVERY], history.ZONE_KEYS))
+    if history_path:
+        merged.write.mode("overwrite").parquet(history_path)
+    return merged

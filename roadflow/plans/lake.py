@@ -4,22 +4,17 @@ Every report here runs the real job against a fresh folder under the shared
 checkpoint root (``spark.checkpoint.dir``) unless given paths, then reads the
 stored result back, so what it returns is what the job wrote.
 
-``as_of`` defaults to a time read from the input, never the wall clock: the
-99th percentile of valid event times, so a handful of readings stamped days
-ahead by a skewed clock do not leave the lookback window empty. Readings after
-``as_of`` still count, as in any refresh (the window has no upper bound).
+With ``as_of``, a refresh covers the lookback before it. Without it, the
+lookback is off and every valid reading counts. Readings after ``as_of`` count
+too, as in any refresh (the window has no upper bound).
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.config import LOOKBACK_MINUTES, KpiSettings, StoragePaths
+from roadflow.config import LOOKBACK_MINUTES, StoragePaths, settings_at
 from roadflow.operators.kpis import congestion_by_zone, critical_zones as critical_from_congestion
-from roadflow.operators.quality import clean_readings
 from roadflow.operators.reports import settled
 from roadflow.operators.timeline import recent_readings
 from roadflow.plans import tables
@@ -39,27 +34,6 @@ from roadflow.sources.lake import (
 )
 
 
-#: Share of valid readings at or before the default ``as_of``.
-AS_OF_QUANTILE = 0.99
-
-
-def latest_reading_time(readings: DataFrame, quantile: float = AS_OF_QUANTILE) -> _dt.datetime | None:
-    """The ``quantile`` of valid event times (one mergeable-sketch aggregate), or None."""
-    value = clean_readings(readings).agg(
-        F.percentile_approx(F.col("event_time"), quantile, 10_000)
-    ).first()[0]
-    return value
-
-
-def settings_for(readings: DataFrame, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES, **kw):
-    """KPI settings with ``as_of`` given, or else read from the readings."""
-    if as_of is None and lookback_minutes and lookback_minutes > 0:
-        as_of = latest_reading_time(readings)
-        if as_of is None:
-            lookback_minutes = 0
-    return KpiSettings(as_of=as_of, lookback_minutes=lookback_minutes, **kw)
-
-
 def refresh_paths(spark: SparkSession, storage: StoragePaths | None = None) -> RefreshPaths:
     """Outputs of a refresh: the given storage layout, or a fresh one under the checkpoint root."""
     if storage is None:
@@ -90,7 +64,7 @@ def processed_layer(
     use_utc(spark)
     raw = tables.raw_readings(spark, folder)
     path = path or scratch_path(spark, "processed")
-    write_processed(raw, path, settings_for(raw, as_of, lookback_minutes))
+    write_processed(raw, path, settings_at(as_of, lookback_minutes))
     return read_processed_layer(spark, path)
 
 
@@ -116,7 +90,7 @@ def empty_safe_kpi_read(
     """
     use_utc(spark)
     raw = tables.raw_readings(spark, folder)
-    settings = settings_for(raw, as_of, lookback_minutes)
+    settings = settings_at(as_of, lookback_minutes)
     critical = critical_from_congestion(
         congestion_by_zone(recent_readings(raw, settings), settings), settings.congestion_threshold
     )
@@ -138,7 +112,7 @@ def kpi_refresh(
     """The batch KPI job over the raw readings, summarised as six output rows."""
     use_utc(spark)
     raw = read_raw_layer(spark, f"{folder.rstrip('/')}/raw_readings.parquet")
-    settings = settings_for(raw, as_of, lookback_minutes)
+    settings = settings_at(as_of, lookback_minutes)
     return settled(refresh_kpis(spark, raw, refresh_paths(spark, storage), settings))
 
 
@@ -147,7 +121,7 @@ def _published(spark: SparkSession, folder: str, as_of=None, mode: str = "overwr
     use_utc(spark)
     raw = read_raw_layer(spark, f"{folder.rstrip('/')}/raw_readings.parquet")
     paths = refresh_paths(spark)
-    refresh_kpis(spark, raw, paths, settings_for(raw, as_of))
+    refresh_kpis(spark, raw, paths, settings_at(as_of))
     if target is None:
         target = CatalogTarget(location=scratch_path(spark, "published"))
     return paths, target, publish_tables(spark, paths.analytics, target, mode)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, KpiSettings
+from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, LOOKBACK_MINUTES, KpiSettings, settings_at
 from roadflow.functions.time import demand_factor as demand_factor_column
 from roadflow.operators import enrich, models, quality, stats, timeline
 from roadflow.operators.kpis import congestion_by_zone, congestion_flags as flag_readings
@@ -259,13 +259,13 @@ def time_buckets(spark: SparkSession, folder: str, bucket_seconds: int = BUCKET_
 
 
 def recent_readings(
-    spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = 0
+    spark: SparkSession, folder: str, as_of=None, lookback_minutes: int = LOOKBACK_MINUTES
 ) -> DataFrame:
     """Valid readings inside the lookback before ``as_of``, with their bucket.
 
     With the lookback off (the default here) every valid reading is kept.
     """
-    settings = KpiSettings(as_of=as_of, lookback_minutes=lookback_minutes)
+    settings = settings_at(as_of, lookback_minutes)
     return timeline.recent_readings(tables.raw_readings(spark, folder), settings)
 
 

@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.config import LOOKBACK_MINUTES, KpiSettings, StoragePaths
+from roadflow.config import LOOKBACK_MINUTES, KpiSettings, StoragePaths, settings_at
 from roadflow.operators.messages import encode_readings
 from roadflow.operators.reports import settled
 from roadflow.plans import tables
-from roadflow.plans.lake import refresh_paths, settings_for
+from roadflow.plans.lake import refresh_paths
 from roadflow.plans.messages import REPORT_FALLBACK_TIME
 from roadflow.plans.publish import check_published, publish_kpis
 from roadflow.plans.refresh import refresh_kpis
@@ -176,7 +176,7 @@ def refresh_cycle(
     ingest = ingest_settings(spark, storage, fallback_time)
     run_ingest(spark, topic_export(folder), ingest)
     raw = read_raw_layer(spark, ingest.raw_path)
-    settings = settings_for(raw, as_of, lookback_minutes)
+    settings = settings_at(as_of, lookback_minutes)
     paths = refresh_paths(spark, storage)
     refresh_kpis(spark, raw, paths, settings, stored_dt_is_event_date=True)
     if target is None:

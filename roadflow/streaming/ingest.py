@@ -13,6 +13,7 @@ dropped; it lands in the partition of its own event date.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from roadflow.operators.messages import dead_letters, landed_readings
 from roadflow.session import use_utc
 from roadflow.sources.topic import TopicSource
 
+#: How often a running ingest looks whether all its queries still run.
+POLL_SECONDS = 1.0
+
 
 @dataclass(frozen=True)
 class IngestSettings:
@@ -90,19 +94,23 @@ def start_ingest(
 def await_ingest(queries: list[StreamingQuery], settings: IngestSettings) -> None:
     """Block as the run mode asks, then stop what is still running.
 
-    A bounded run waits for every query to drain the topic; a timed run
-    stops both after ``run_seconds``; otherwise it waits until any query ends.
-    A query that failed re-raises its error here.
+    A bounded run waits until every query has drained the topic, a timed run
+    ends after ``run_seconds``, and any other runs until one of its queries is
+    stopped. If one fails, the others are stopped and its error is raised.
+    Other queries of the session make no difference.
     """
-    if settings.bounded:
-        for q in queries:
-            q.awaitTermination()
-    elif settings.run_seconds > 0:
-        queries[0].awaitTermination(settings.run_seconds)
-        for q in queries:
-            q.stop()
-    else:
-        queries[0].sparkSession.streams.awaitAnyTermination()
+    ends = time.monotonic() + settings.run_seconds if settings.run_seconds > 0 and not settings.bounded else None
+    running = list(queries)
+    try:
+        while running and (settings.bounded or len(running) == len(queries)):
+            left = POLL_SECONDS if ends is None else min(POLL_SECONDS, ends - time.monotonic())
+            if left <= 0:
+                break
+            running[0].awaitTermination(left)
+            if any(q.exception() for q in queries):
+                break
+            running = [q for q in running if q.isActive]
+    finally:
         for q in queries:
             q.stop()
     for q in queries:

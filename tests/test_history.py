@@ -9,7 +9,7 @@ from roadflow.operators import history
 from roadflow.operators.kpis import congestion_by_zone
 from roadflow.operators.quality import clean_readings
 from roadflow.operators.timeline import recent_readings, with_bucket
-from roadflow.plans import tables
+from roadflow.plans import kpis, tables
 from roadflow.schemas import CONGESTION_BY_ZONE
 
 KEYS = ["dt", "event_hour", "zone"]
@@ -56,3 +56,28 @@ def test_snapshot_from_sums_equals_congestion_by_zone_at_any_cutoff(spark, odd_d
             " OR abs(g.avg_occupancy - w.avg_occupancy) > 1e-9 OR g.event_count != w.event_count"
         )
         assert off.count() == 0
+
+
+def test_history_keeps_what_earlier_runs_stored(spark, small_dir, scratch):
+    path = f"{scratch}/history"
+    first = kpis.kpi_history_upsert(spark, small_dir, path, ["2025-11-01 12:02:00"])
+    stored = first.count()
+    early = first.where("event_hour < '2025-11-01 13:00:00'").count()
+    assert early
+    second = kpis.kpi_history_upsert(spark, small_dir, path, ["2025-11-02 12:02:00"])
+    assert second.where("event_hour < '2025-11-01 13:00:00'").count() == early
+    assert second.count() == stored
+    again = kpis.kpi_history_upsert(spark, small_dir, path, ["2025-11-02 12:02:00"])
+    assert same_rows(second.drop("congestion_rate", "avg_occupancy", "avg_speed"), again.drop("congestion_rate", "avg_occupancy", "avg_speed"))
+
+
+def test_history_of_several_refreshes_equals_one_merge_per_refresh(spark, small_dir):
+    runs = ["2025-10-25 12:32:17", "2025-10-25 12:34:00", "2025-10-30 08:00:00", "2025-10-30 09:01:30"]
+    bucketed = with_bucket(clean_readings(tables.raw_readings(spark, small_dir)))
+    want = None
+    for as_of in runs:
+        settings = KpiSettings(as_of=as_of, lookback_minutes=60)
+        one = history.snapshot(bucketed, history.zone_bucket_sums(bucketed, settings), settings)
+        want = one if want is None else history.upsert(want, one, KEYS)
+    got = kpis.kpi_history_upsert(spark, small_dir, as_ofs=runs)
+    assert same_rows(got.select(*KEYS, "event_count"), want.select(*KEYS, "event_count"))
