@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadflow.functions.models import expected_occupancy, expected_speed
 from roadflow.functions.time import utc_date
-from roadflow.operators.quality import as_readings
+from roadflow.operators.quality import stored_readings
 from roadflow.schemas import RAW_COLUMNS
 
 #: Most rows, and most bytes of column values, a registry may have to be
@@ -103,12 +103,12 @@ def road_class_lookup(readings: DataFrame, road_classes: DataFrame) -> DataFrame
 
     The class table is a fixed lookup that does not grow with the data, so
     its size check passes and it is broadcast; a NULL or unknown type gets
-    NULLs.
+    NULLs. The reading's own columns stay as stored.
     """
     classes = broadcast_if_small(
         road_classes.select(F.col("road_type").alias("_class_key"), "speed_limit", "capacity")
     )
-    base = as_readings(readings)
+    base = stored_readings(readings)
     return base.join(classes, base["road_type"] == classes["_class_key"], "left").select(
         *RAW_COLUMNS, "speed_limit", "capacity"
     )

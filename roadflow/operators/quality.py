@@ -32,6 +32,11 @@ def as_readings(df: DataFrame) -> DataFrame:
     return df.select(*cols, ts.alias("event_time")).withColumn("dt", utc_date("event_time"))
 
 
+def stored_readings(df: DataFrame) -> DataFrame:
+    """The nine reading columns as they are stored, dt included."""
+    return df.select(*RAW_COLUMNS)
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Readings that pass every validity rule, unchanged; repeats stay repeated."""
     return as_readings(readings).where(is_valid())
@@ -53,7 +58,7 @@ def rejected_readings_compat(readings: DataFrame) -> DataFrame:
     Rows whose predicate is unknown (a NULL metric, all else valid) are in
     neither this set nor the compat clean set, as the original job lost them.
     """
-    return as_readings(readings).where(~is_valid_compat())
+    return stored_readings(readings).where(~is_valid_compat())
 
 
 def reject_reasons(readings: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     copies on the map side, so a hot sensor's repeats shrink before the shuffle.
     """
     return (
-        as_readings(readings)
+        stored_readings(readings)
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)

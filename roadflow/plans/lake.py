@@ -24,7 +24,7 @@ from roadflow.plans.refresh import RefreshPaths, read_rejects, refresh_kpis, wri
 from roadflow.plans.refresh import write_rejects
 from roadflow.schemas import KPI_TABLES
 from roadflow.session import scratch_path, use_utc
-from roadflow.sources.catalog import CatalogTarget
+from roadflow.sources.catalog import new_database
 from roadflow.sources.lake import (
     read_kpi_table,
     read_processed_layer,
@@ -123,7 +123,7 @@ def _published(spark: SparkSession, folder: str, as_of=None, mode: str = "overwr
     paths = refresh_paths(spark)
     refresh_kpis(spark, raw, paths, settings_at(as_of))
     if target is None:
-        target = CatalogTarget(location=scratch_path(spark, "published"))
+        target = new_database(spark)
     return paths, target, publish_tables(spark, paths.analytics, target, mode)
 
 
@@ -133,7 +133,8 @@ def publish_kpis(
     """Refresh, then publish the four KPI tables; rows read back per table.
 
     ``target`` is a ``JdbcTarget`` for the dashboards' database; by default
-    the tables are published to the session catalog. The gate runs last.
+    the tables are published to a new database of the session catalog. The
+    gate runs last.
     """
     _, target, counts = _published(spark, folder, as_of, mode, target)
     result = settled(counts)

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.config import EVENT_TIME_PATTERN, LOOKBACK_MINUTES
+from roadflow.functions.wire import decode_value
 from roadflow.operators import messages
 from roadflow.plans import tables
+from roadflow.session import scratch_path, use_utc
+from roadflow.sources.topic import TopicSource, write_messages
 
 #: Fallback event time of reproducible reports: 1970-01-01 00:00:00 UTC.
 REPORT_FALLBACK_TIME = "1970-01-01 00:00:00"
@@ -43,9 +46,17 @@ def sample_topic(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return messages.sample_topic(tables.traffic_messages(spark, folder), n)
 
 
-def replay_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw reading encoded as one keyless wire message."""
-    return messages.encode_readings(tables.raw_readings(spark, folder))
+def replay_readings(spark: SparkSession, folder: str, topic: TopicSource | None = None) -> DataFrame:
+    """Publish every raw reading as one keyless wire message; returns the values the topic then holds.
+
+    ``topic`` is by default a new topic export under the shared checkpoint
+    folder. A topic that held messages before returns those as well.
+    """
+    use_utc(spark)
+    topic = topic or TopicSource(format="parquet", path=scratch_path(spark, "topic"))
+    values = messages.encode_readings(tables.raw_readings(spark, folder))
+    write_messages(values, topic.bootstrap_servers, topic.topic, topic.format, topic.path)
+    return topic.read_batch(spark).select(decode_value("value").alias("value"))
 
 
 def late_readings(

@@ -24,6 +24,14 @@ readings AS (
   FROM raw_readings
 )"""
 
+# The same with the date as stored, which may be missing or differ from the event time's.
+STORED_READINGS_SQL = """
+readings AS (
+  SELECT sensor_id, road_id, road_type, zone, vehicle_count, average_speed, occupancy_rate,
+         timezone('UTC', event_time) AS event_time, dt
+  FROM raw_readings
+)"""
+
 # The validity rule: every condition is false, never unknown, for a NULL or NaN metric.
 VALID_SQL = """(
   event_time IS NOT NULL AND sensor_id IS NOT NULL AND road_id IS NOT NULL AND zone IS NOT NULL
@@ -54,7 +62,7 @@ SELECT {READING_COLUMNS_SQL} FROM readings WHERE NOT {VALID_SQL}
 """
 
 REJECTED_READINGS_COMPAT_SQL = f"""
-WITH {READINGS_SQL}
+WITH {STORED_READINGS_SQL}
 SELECT {READING_COLUMNS_SQL} FROM readings
 WHERE NOT (event_time IS NOT NULL AND sensor_id IS NOT NULL AND road_id IS NOT NULL
            AND zone IS NOT NULL AND vehicle_count >= 0 AND average_speed >= 0
@@ -93,7 +101,7 @@ FROM readings WHERE {VALID_SQL}
 """
 
 REPEATED_READINGS_SQL = f"""
-WITH {READINGS_SQL}
+WITH {STORED_READINGS_SQL}
 SELECT {READING_COLUMNS_SQL}, count(*)::BIGINT AS copies
 FROM readings GROUP BY ALL HAVING count(*) > 1
 """
@@ -109,7 +117,7 @@ FROM readings
 """
 
 ROAD_CLASS_LOOKUP_SQL = f"""
-WITH {READINGS_SQL}
+WITH {STORED_READINGS_SQL}
 SELECT r.sensor_id, r.road_id, r.road_type, r.zone, r.vehicle_count, r.average_speed,
        r.occupancy_rate, r.event_time, r.dt, c.speed_limit, c.capacity
 FROM readings r LEFT JOIN road_classes c ON r.road_type = c.road_type
@@ -117,7 +125,7 @@ FROM readings r LEFT JOIN road_classes c ON r.road_type = c.road_type
 
 # Expected occupancy and speed of the traffic model, per reading.
 _EXPECTED_SQL = f"""
-WITH {READINGS_SQL},
+WITH {STORED_READINGS_SQL},
 looked_up AS (
   SELECT r.*, c.speed_limit, c.capacity,
          CASE WHEN r.vehicle_count IS NULL OR c.capacity IS NULL OR c.capacity = 0 THEN NULL

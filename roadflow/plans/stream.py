@@ -28,7 +28,7 @@ from roadflow.plans.publish import check_published, publish_kpis
 from roadflow.plans.refresh import refresh_kpis
 from roadflow.schemas import DEAD_LETTER
 from roadflow.session import scratch_path, use_utc
-from roadflow.sources.catalog import CatalogTarget
+from roadflow.sources.catalog import new_database
 from roadflow.sources.lake import read_raw_layer
 from roadflow.sources.topic import TopicSource, write_messages
 from roadflow.streaming.ingest import IngestSettings, run_ingest
@@ -180,6 +180,6 @@ def refresh_cycle(
     paths = refresh_paths(spark, storage)
     refresh_kpis(spark, raw, paths, settings, stored_dt_is_event_date=True)
     if target is None:
-        target = CatalogTarget(location=storage.resolve("/data/published"))
+        target = new_database(spark)
     publish_kpis(spark, paths.analytics, target, mode="overwrite")
     return settled(check_published(spark, target).select("table", "count"))

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.session import scratch_path
+
 
 @dataclass(frozen=True)
 class CatalogTarget:
@@ -23,6 +25,14 @@ class CatalogTarget:
         return f"`{self.database}`.`{table}`" if self.database else f"`{table}`"
 
 
+def new_database(spark: SparkSession) -> CatalogTarget:
+    """A database of this run's own, so that tables of the same names elsewhere stay as they are."""
+    location = scratch_path(spark, "published")
+    name = location.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{location}'")
+    return CatalogTarget(database=name, location=location)
+
+
 def write_table(df: DataFrame, target: CatalogTarget, table: str, mode: str = "overwrite") -> None:
     """Write ``df`` to ``table``, creating it when absent.
 
