@@ -9,8 +9,8 @@ Nothing of the size of the corpus or its vocabulary meets in one place. Texts
 are packed into rows of some megabytes. Each pack lists its distinct contexts
 with counts, dealt into slices that hold whole subtrees; a slice merges all
 packs' counts, weighs its subtrees and answers each pack with the probabilities
-it needs. Only the two topmost levels, at most 65,536 nodes, are put together on
-the driver.
+it needs. Only the levels above the slices, which know contexts of up to three
+bytes, are put together on the driver.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ from roadflow.llm.labelled import fold
 from roadflow.llm.tables import slices, table, written
 from roadflow.llm.words import lowered_bytes, mix, word_hashes
 
-DEPTH = 5
-PACK_BYTES = 16 << 20
+#: Bytes of the longest context: about two words.
+DEPTH = 12
+#: Bytes of the longest context whose subtree is spread over slices.
+TOP = 3
+PACK_BYTES = 4 << 20
 FOLDS = 10
 #: Stands before and after each text; no UTF-8 text holds this byte.
 _EDGE = 0xFF
@@ -39,7 +42,7 @@ _BYTE = np.uint64(8)
 
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural log of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return _log_gamma_from(0.5, zeros) + _log_gamma_from(0.5, ones) - _log_gamma_from(1.0, zeros + ones) - np.log(np.pi)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -49,6 +52,18 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+def _log_gamma_from(start: float, counts: np.ndarray) -> np.ndarray:
+    """Log gamma of start + counts; most counts are small and looked up."""
+    known = _LOG_GAMMA[start]
+    found = known[np.minimum(counts, len(known) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(known))
+    found[large] = _log_gamma(counts[large] + start)
+    return found
+
+
+_LOG_GAMMA = {start: _log_gamma(np.arange(4096) + start) for start in (0.5, 1.0)}
+
+
 class Level(NamedTuple):
     """The bit nodes of one depth: context << 8 | bits so far behind a leading one, counts, and the weight of stopping here."""
 
@@ -59,79 +74,151 @@ class Level(NamedTuple):
     log_weighted: np.ndarray
 
 
-def _bit_nodes(keys: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the node that predicts it at a depth, and the bit, for keys context << 8 | byte."""
-    context, byte = keys >> np.uint64(8 * (DEPTH - depth) + 8) << _BYTE, keys & np.uint64(255)
-    for i in range(8):
-        yield context | np.uint64(1 << i) | (byte >> np.uint64(8 - i)), (byte >> np.uint64(7 - i)) & np.uint64(1)
-
-
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     found, place = np.unique(keys, return_inverse=True)
     return found, *(np.bincount(place, v, len(found)) for v in values)
 
 
-def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: tuple[np.ndarray, np.ndarray] | None) -> Level:
-    """Mix each node's own estimate with the product of its children's; ``deeper`` holds parents and sums of log weights."""
+def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Level:
+    """Mix each node's own estimate with the product of its children's; ``below`` is the sum of their log weights."""
     own = log_kt(zeros, ones)
-    if deeper is None:
-        return Level(nodes, zeros, ones, np.ones(len(nodes)), own)
-    below = np.zeros(len(nodes))
-    below[np.searchsorted(nodes, deeper[0])] = deeper[1]
     weighted = np.logaddexp(own, below) - np.log(2)
     return Level(nodes, zeros, ones, np.exp(own - np.log(2) - weighted), weighted)
 
 
-def parents(level: Level) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes one depth up, and the sum of their children's log weights."""
-    return _summed(level.nodes >> np.uint64(16) << _BYTE | (level.nodes & np.uint64(255)), level.log_weighted)
+def top_of(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> list[Level]:
+    """The levels from depth 0 to TOP, from the sums over the children of the nodes at TOP."""
+    levels = [weigh(nodes, zeros, ones, below)]
+    for _ in range(TOP):
+        last = levels[0]
+        levels.insert(0, weigh(*_summed(last.nodes >> np.uint64(16) << _BYTE | (last.nodes & np.uint64(255)), last.zeros, last.ones, last.log_weighted)))
+    return levels
 
 
-def subtrees(keys: np.ndarray, counts: np.ndarray, top: int) -> dict[int, Level]:
-    """The levels from DEPTH up to ``top`` that the counted keys make."""
-    levels, deeper = {}, None
-    for depth in range(DEPTH, top - 1, -1):
-        pairs = list(_bit_nodes(keys, depth))
-        nodes, bits = (np.concatenate([pair[i] for pair in pairs]) for i in (0, 1))
-        weights = np.tile(counts, 8).astype(float)
-        found = _summed(nodes, weights * (bits == 0), weights * (bits == 1))
-        levels[depth] = weigh(*found, deeper)
-        deeper = parents(levels[depth])
-    return levels
+def _through_top(keys: np.ndarray, bit: int, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
+    """What the levels down to TOP add to the chance of a bit, and the share they leave to deeper ones; keys are context << 8 | byte."""
+    gain, rest = np.zeros(len(keys)), np.ones(len(keys))
+    context, byte = keys >> _BYTE, keys & np.uint64(255)
+    for depth, level in enumerate(levels):
+        if not len(level.nodes):
+            continue
+        nodes = context >> np.uint64(8 * (TOP - depth)) << _BYTE | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
+        place = np.minimum(np.searchsorted(level.nodes, nodes), len(level.nodes) - 1)
+        seen = level.nodes[place] == nodes
+        zeros, ones = (np.where(seen, x[place], 0) for x in (level.zeros, level.ones))
+        own = (np.where(byte >> np.uint64(7 - bit) & np.uint64(1) == 1, ones, zeros) + 0.5) / (zeros + ones + 1)
+        stop = np.where(seen, level.stop[place], 0.5)
+        gain, rest = gain + rest * stop * own, rest * (1 - stop)
+    return gain, rest
+
+
+def _starts(sorted_keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(sorted_keys)), bool), sorted_keys[1:] != sorted_keys[:-1]]))
 
 
-def log_probabilities(keys: np.ndarray, levels: dict[int, Level]) -> np.ndarray:
-    """log10 probability of each key's last byte behind its context."""
-    total = np.zeros(len(keys))
-    at_depth = {depth: list(_bit_nodes(keys, depth)) for depth in levels}
+def _weighed_bits(entries: np.ndarray, counts: np.ndarray, below: list[np.ndarray] | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per bit, for each entry: what this depth adds to the bit's chance, the share left to deeper ones, and the node's log weight at its first entry.
+
+    The arrays are filled anew for each bit.
+    """
+    gain, rest, weights = (np.zeros(len(entries)) for _ in range(3))
+    sizes = np.diff(_starts(entries >> _BYTE), append=len(entries))
+    several = np.repeat(sizes > 1, sizes)
+    alone, shared = np.flatnonzero(~several), np.flatnonzero(several)
     for i in range(8):
-        chance = np.full(len(keys), 0.5)
-        for depth in sorted(levels, reverse=True):
-            level, (nodes, bits) = levels[depth], at_depth[depth][i]
-            if not len(level.nodes):
+        for some in (alone, shared) if i == 0 else (shared,):
+            if not len(some):
                 continue
-            place = np.minimum(np.searchsorted(level.nodes, nodes), len(level.nodes) - 1)
-            own = (np.where(bits == 1, level.ones[place], level.zeros[place]) + 0.5) / (level.zeros[place] + level.ones[place] + 1)
-            mixed = level.stop[place] * own + (1 - level.stop[place]) * chance
-            chance = np.where(level.nodes[place] == nodes, mixed, 0.5)
-        total += np.log10(chance)
-    return total
+            keys, number = entries[some], counts[some]
+            starts = _starts(keys >> np.uint64(8 - i))
+            one = (keys >> np.uint64(7 - i) & np.uint64(1)).astype(bool)
+            total, ones = np.add.reduceat(number, starts), np.add.reduceat(number * one, starts)
+            own = log_kt(total - ones, ones)
+            weighted, stop = own, np.ones(len(own))
+            if below is not None:
+                weighted = np.logaddexp(own, np.add.reduceat(below[i][some], starts)) - np.log(2)
+                stop = np.exp(own - np.log(2) - weighted)
+            node = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(some)))
+            gain[some] = (stop / (total + 1))[node] * (np.where(one, ones[node], (total - ones)[node]) + 0.5)
+            rest[some] = (1 - stop)[node]
+            weights[some] = 0
+            weights[some[starts]] = weighted
+        yield gain, rest, weights
+
+
+class Subtrees:
+    """All subtrees below TOP that the counted keys make, weighed from the longest contexts up.
+
+    ``keys`` are rows of context_keys. An entry of a depth is a context of that
+    length with a byte behind it; sorted, the entries of each bit node follow
+    each other. Where only one byte follows a context, its eight bits have equal
+    counts at every depth below, so one of them is weighed for all.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, chances: bool = True) -> None:
+        near, place = np.unique(keys[:, 0], return_inverse=True)
+        contexts, place = np.unique(place.astype(np.uint64) << np.uint64(32) | keys[:, 1] >> _BYTE, return_inverse=True)
+        entries, self.at = np.unique(place.astype(np.uint64) << _BYTE | keys[:, 1] & np.uint64(255), return_inverse=True)
+        near, far = near[contexts >> np.uint64(32)], contexts & np.uint64(0xFFFFFFFF)
+        counts = np.bincount(self.at, counts, len(entries))
+        self.chances = np.full((8, len(entries)), 0.5) if chances else None
+        above, below = np.arange(len(entries)), None
+        for depth in range(DEPTH, TOP, -1):
+            # The context one byte shorter of each context, by its place among them.
+            new = np.zeros(len(near), bool)
+            for part in [near >> np.uint64(8 * max(0, 9 - depth))] + [far >> np.uint64(8 * (13 - depth))] * (depth > 9):
+                new[1:] |= part[1:] != part[:-1]
+            shorter = np.cumsum(new).astype(np.uint64)
+            kept = _starts(shorter)
+            near, far = near[kept], far[kept]
+            if depth == TOP + 1:
+                shorter = (near >> np.uint64(64 - 8 * TOP))[shorter]
+            parents, up = np.unique(shorter[entries >> _BYTE] << _BYTE | entries & np.uint64(255), return_inverse=True)
+            sums = []
+            for i, (gain, rest, weights) in enumerate(_weighed_bits(entries, counts, below)):
+                if chances:
+                    self.chances[i] = gain[above] + rest[above] * self.chances[i]
+                sums.append(np.bincount(up, weights, len(parents)))
+            entries, counts, below, above = parents, np.bincount(up, counts, len(parents)), sums, up[above]
+        self.entries, self.counts, self.below, self.above = entries, counts, below, above
+
+    def sums(self) -> tuple[np.ndarray, ...]:
+        """The bit nodes at TOP, with these subtrees' counts of zeros and ones and sums of log weights."""
+        context, byte = self.entries >> _BYTE << _BYTE, self.entries & np.uint64(255)
+        nodes = np.concatenate([context | np.uint64(1 << i) | (byte >> np.uint64(8 - i)) for i in range(8)])
+        one = np.concatenate([byte >> np.uint64(7 - i) & np.uint64(1) for i in range(8)]).astype(bool)
+        counts = np.tile(self.counts, 8)
+        return _summed(nodes, counts * ~one, counts * one, np.concatenate(self.below))
+
+    def log_probabilities(self, top: list[Level]) -> np.ndarray:
+        """log10 probability of each key's last byte behind its context."""
+        total = np.zeros(len(self.above))
+        for i in range(8):
+            gain, rest = _through_top(self.entries, i, top)
+            total += np.log10(gain[self.above] + rest[self.above] * self.chances[i])
+        return total[self.at]
 
 
 def context_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every text and its end: the bytes before it, latest first, then the byte; and the texts' offsets."""
+    """For every byte of every text and its end a row of two numbers, and the texts' offsets.
+
+    The first number holds the eight bytes before it, latest first; the second
+    holds the four before those and then the byte itself.
+    """
     data, offsets = lowered_bytes(texts)
     ends = offsets + np.arange(len(offsets)) * (DEPTH + 1)
     padded = np.full(ends[-1], _EDGE, np.uint8)
     padded[np.arange(len(data)) + np.repeat((np.arange(len(texts)) + 1) * (DEPTH + 1) - 1, np.diff(offsets))] = data
-    padded = padded.astype(np.uint64)
-    keys = np.zeros(len(padded) - DEPTH, np.uint64)
-    for i in range(1, DEPTH + 1):
-        keys = keys << _BYTE | padded[DEPTH - i : len(padded) - i]
-    keys = keys << _BYTE | padded[DEPTH:]
-    inside = np.ones(len(keys), bool)
+    inside = np.ones(len(padded) - DEPTH, bool)
     for i in range(DEPTH):  # positions that only fill the gap before a text
         inside[ends[1:-1] - DEPTH + i] = False
+    keys = np.zeros((len(inside), 2), np.uint64)
+    for i in range(1, DEPTH + 1):
+        part = keys[:, int(i > 8)]
+        part <<= _BYTE
+        part |= padded[DEPTH - i : len(padded) - i]
+    keys[:, 1] = keys[:, 1] << _BYTE | padded[DEPTH:]
     return keys[inside], offsets + np.arange(len(offsets))
 
 
@@ -142,27 +229,38 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slice_of(kind: int, keys: np.ndarray, count: int) -> np.ndarray:
-    """The slice of each key; contexts that share their last two bytes stay together."""
-    return (mix(keys >> np.uint64(8 * DEPTH - 8) if kind == _CONTEXTS else keys) >> np.uint64(20)) % np.uint64(count)
+    """The slice of each key; contexts that share their last TOP + 1 bytes stay together."""
+    return (mix(keys[:, 0] >> np.uint64(56 - 8 * TOP) if kind == _CONTEXTS else keys) >> np.uint64(20)) % np.uint64(count)
+
+
+class Distinct(NamedTuple):
+    """A pack's distinct keys, how often each stands in its training texts, and where each of the texts' keys is among them."""
 
+    keys: np.ndarray
+    counts: np.ndarray
+    place: np.ndarray
+    offsets: np.ndarray
 
-def _listed(batch: pa.RecordBatch, row: int, kind: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(keys, offsets, held out) of a pack's texts, some megabytes at a time."""
-    pack = pa.RecordBatch.from_arrays([batch.column("held")[row].values, batch.column("texts")[row].values], ["held", "text"])
-    for part in slices(iter([pack]), "text"):
-        keys, offsets = (context_keys if kind == _CONTEXTS else token_keys)(part.column("text"))
-        yield keys, offsets, part.column("held").to_numpy(zero_copy_only=False)
 
+def _distinct(batch: pa.RecordBatch, row: int, kind: int) -> Distinct:
+    """The keys of a pack; contexts are told apart by a 64-bit hash."""
+    keys, offsets = (context_keys if kind == _CONTEXTS else token_keys)(batch.column("texts")[row].values)
+    learned = np.repeat(~batch.column("held")[row].values.to_numpy(zero_copy_only=False), np.diff(offsets))
+    found, place = np.unique(mix(keys[:, 0] + mix(keys[:, 1])) if kind == _CONTEXTS else keys, return_inverse=True)
+    example = np.zeros(len(found), np.int64)
+    example[place] = np.arange(len(keys))
+    return Distinct(keys[example], np.bincount(place, learned, len(found)).astype(np.int64), place, offsets)
 
-def _distinct(batch: pa.RecordBatch, row: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """A pack's distinct keys, and how often each stands in its training texts."""
-    found = []
-    for keys, offsets, held in _listed(batch, row, kind):
-        learned = np.repeat(~held, np.diff(offsets))
-        some, place = np.unique(np.concatenate([keys[learned], keys[~learned]]), return_inverse=True)
-        found.append((some, np.bincount(place[: learned.sum()], minlength=len(some))))
-    keys, counts = _summed(*(np.concatenate([x[i] for x in found]) for i in (0, 1)))
-    return keys, counts.astype(np.int64)
+
+def _squeezed(keys: np.ndarray) -> bytes:
+    """Numbers or rows of them, compressed byte place by byte place."""
+    return pa.compress(np.ascontiguousarray(keys.view(np.uint8).reshape(len(keys), -1).T), "zstd", asbytes=True)
+
+
+def _unsqueezed(data: pa.Scalar, count: int, width: int) -> np.ndarray:
+    """``count`` rows of ``width`` 64-bit numbers."""
+    raw = np.frombuffer(pa.decompress(data.as_buffer(), 8 * width * int(count), "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8 * width, count).T).view(np.uint64)
 
 
 def pack_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -179,73 +277,78 @@ def pack_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
 
 def list_keys(packs: DataFrame, count: int) -> DataFrame:
-    """(kind, slice, pack, keys, counts): each pack's distinct keys as steps from one to the next."""
+    """(kind, slice, pack, size, keys, counts): each pack's distinct keys."""
+    types = {"kind": pa.int32(), "slice": pa.int32(), "pack": pa.int64(), "size": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 for kind in (_CONTEXTS, _WORDS):
-                    keys, counts = _distinct(batch, row, kind)
-                    where = _slice_of(kind, keys, count)
-                    rows = []
-                    for i in np.unique(where):
-                        steps = np.diff(keys[where == i], prepend=np.uint64(0))
-                        rows.append({"kind": kind, "slice": int(i), "pack": batch.column("pack")[row].as_py(), "keys": steps.tobytes(), "counts": counts[where == i].tobytes()})
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.int32()), ("slice", pa.int32()), ("pack", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+                    found, rows = _distinct(batch, row, kind), []
+                    for i, own in _by_slice(_slice_of(kind, found.keys, count)):
+                        rows.append({"kind": kind, "slice": i, "pack": batch.column("pack")[row].as_py(), "size": len(own), "keys": _squeezed(found.keys[own]), "counts": _squeezed(found.counts[own])})
+                    yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
-    return packs.select("pack", "held", "texts").mapInArrow(listed, "kind int, slice int, pack long, keys binary, counts binary")
+    return packs.select("pack", "held", "texts").mapInArrow(listed, "kind int, slice int, pack long, size long, keys binary, counts binary")
 
 
-def _merged(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each pack's keys in a slice, and all distinct keys with their total counts."""
-    each = [np.cumsum(np.frombuffer(x.as_buffer(), np.uint64)) for x in group.column("keys")]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in group.column("counts")])
-    keys, totals = _summed(np.concatenate(each), counts)
-    return each, keys, totals
+def _by_slice(where: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each slice that occurs, and the places that belong to it in their order."""
+    order = np.argsort(where.astype(np.uint16), kind="stable")
+    starts = _starts(where[order])
+    for own in np.split(order, starts[1:]) if len(order) else []:
+        yield int(where[own[0]]), own
+
+
+def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All packs' keys in a slice one after the other, their counts, and where each pack's begin and end."""
+    sizes = group.column("size").to_numpy()
+    width = 2 if group.column("kind")[0].as_py() == _CONTEXTS else 1
+    keys = np.concatenate([_unsqueezed(x, n, width) for x, n in zip(group.column("keys"), sizes, strict=True)])
+    counts = np.concatenate([_unsqueezed(x, n, 1)[:, 0] for x, n in zip(group.column("counts"), sizes, strict=True)])
+    return keys if width == 2 else keys[:, 0], counts.astype(float), np.concatenate([[0], np.cumsum(sizes)])
 
 
 class Top(NamedTuple):
-    """What no slice knows alone: the levels of depth 0 and 1, and all training tokens and distinct ones."""
+    """What no slice knows alone: the levels down to depth TOP, and all training tokens and distinct ones."""
 
-    levels: dict[int, Level]
+    levels: list[Level]
     tokens: int
     vocabulary: int
 
 
 def top_levels(listed: DataFrame) -> Top:
-    """Put the two topmost levels together from the slices' sums."""
+    """Put the topmost levels together from the slices' sums."""
 
     def sums(group: pa.Table) -> pa.Table:
-        _, keys, totals = _merged(group)
-        keys, totals = keys[totals > 0], totals[totals > 0]
+        keys, counts, _ = _merged(group)
+        keys, counts = keys[counts > 0], counts[counts > 0]
         if group.column("kind")[0].as_py() == _WORDS:
-            values = [np.array([-1]), np.array([totals.sum()]), np.array([float(len(keys))]), np.zeros(1)]
+            values = [np.array([-1]), np.array([counts.sum()]), np.array([float(len(np.unique(keys)))]), np.zeros(1)]
         else:
-            level = subtrees(keys, totals, 2)[2]
-            nodes, below = parents(level)
-            _, zeros, ones = _summed(level.nodes >> np.uint64(16) << _BYTE | (level.nodes & np.uint64(255)), level.zeros, level.ones)
-            values = [nodes.astype(np.int64), zeros, ones, below]
+            nodes, *rest = Subtrees(keys, counts, chances=False).sums()
+            values = [nodes.astype(np.int64), *rest]
         return pa.table([pa.array(x) for x in values], ["node", "zeros", "ones", "below"])
 
     found = listed.groupBy("kind", "slice").applyInArrow(sums, "node long, zeros double, ones double, below double")
     found = found.groupBy("node").agg(*[F.sum(name) for name in ("zeros", "ones", "below")]).orderBy("node").toPandas().to_numpy(float)
     words, nodes = found[found[:, 0] < 0], found[found[:, 0] >= 0]
-    first = weigh(nodes[:, 0].astype(np.uint64), nodes[:, 1], nodes[:, 2], (nodes[:, 0].astype(np.uint64), nodes[:, 3]))
-    bits = first.nodes & np.uint64(255)
-    root = weigh(*_summed(bits, first.zeros, first.ones), _summed(bits, first.log_weighted))
-    return Top({0: root, 1: first}, int(words[:, 1].sum()), int(words[:, 2].sum()))
+    levels = top_of(nodes[:, 0].astype(np.uint64), *nodes[:, 1:].T)
+    return Top(levels, int(words[:, 1].sum()), int(words[:, 2].sum()))
 
 
 def answers(listed: DataFrame, top: Top) -> DataFrame:
     """(pack, kind, slice, values): log probabilities of a pack's contexts, or training counts of its words."""
 
     def answer(group: pa.Table) -> pa.Table:
-        each, keys, totals = _merged(group)
+        keys, counts, ends = _merged(group)
         if group.column("kind")[0].as_py() == _CONTEXTS:
-            levels = subtrees(keys[totals > 0], totals[totals > 0], 2)
-            totals = log_probabilities(keys, levels | top.levels).astype(np.float32)
-        values = pa.array([totals[np.searchsorted(keys, own)].tobytes() for own in each], pa.binary())
-        return pa.table([group.column("pack"), group.column("kind"), group.column("slice"), values], ["pack", "kind", "slice", "values"])
+            values = Subtrees(keys, counts).log_probabilities(top.levels).astype(np.float32)
+        else:
+            found, place = np.unique(keys, return_inverse=True)
+            values = np.bincount(place, counts, len(found))[place]
+        parts = pa.array([values[start:end].tobytes() for start, end in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+        return pa.table([group.column("pack"), group.column("kind"), group.column("slice"), parts], ["pack", "kind", "slice", "values"])
 
     return listed.groupBy("kind", "slice").applyInArrow(answer, "pack long, kind int, slice int, values binary")
 
@@ -260,7 +363,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     empty table gives no rows.
     """
     packs = pack_texts(documents, held_out)
-    count = max(8, min(packs.count(), 1024))
+    count = max(8, min(4 * packs.count(), 8192))
     listed = written(list_keys(packs, count), "context-counts")
     top = top_levels(listed)
     told = answers(listed, top).groupBy("pack").agg(F.collect_list(F.struct("kind", "slice", "values")).alias("told"))
@@ -271,18 +374,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             for row in range(batch.num_rows):
                 told, sums = batch.column("told")[row].as_py(), {}
                 for kind, number in ((_CONTEXTS, np.float32), (_WORDS, np.float64)):
-                    keys, _ = _distinct(batch, row, kind)
-                    where, values = _slice_of(kind, keys, count), np.zeros(len(keys), number)
-                    for part in told:
-                        if part["kind"] == kind:
-                            values[where == part["slice"]] = np.frombuffer(part["values"], number)
-                    for own, offsets, _ in _listed(batch, row, kind):
-                        each = values[np.searchsorted(keys, own)].astype(float)
-                        terms = [each] if kind == _CONTEXTS else [each > 0, np.log10((each + 0.1) / (top.tokens + 0.1 * (top.vocabulary + 1)))]
-                        for name, term in zip(("score",) if kind == _CONTEXTS else ("n_known", "base_score"), terms, strict=True):
-                            sums.setdefault(name, []).append(np.add.reduceat(term.astype(float), offsets[:-1]))
-                        sums.setdefault("bytes" if kind == _CONTEXTS else "n_tokens", []).append(np.diff(offsets))
-                sums = {name: np.concatenate(parts) for name, parts in sums.items()}
+                    found = _distinct(batch, row, kind)
+                    values, parts = np.zeros(len(found.keys), number), {part["slice"]: part["values"] for part in told if part["kind"] == kind}
+                    for i, own in _by_slice(_slice_of(kind, found.keys, count)):
+                        values[own] = np.frombuffer(parts[i], number)
+                    each = values[found.place].astype(float)
+                    terms = [each] if kind == _CONTEXTS else [each > 0, np.log10((each + 0.1) / (top.tokens + 0.1 * (top.vocabulary + 1)))]
+                    for name, term in zip(("score",) if kind == _CONTEXTS else ("n_known", "base_score"), terms, strict=True):
+                        sums[name] = np.add.reduceat(term.astype(float), found.offsets[:-1])
+                    sums["bytes" if kind == _CONTEXTS else "n_tokens"] = np.diff(found.offsets)
                 sums["bits_per_byte"] = -sums["score"] / np.log10(2) / sums["bytes"]
                 ids, held = batch.column("doc_ids")[row].values, batch.column("held")[row].values
                 numbers = [pa.array(sums[name].astype(np.int64 if name.startswith("n_") else float)) for name in names[2:]]

@@ -1,5 +1,6 @@
 """Document operators on small built rows, each against a plain version of what it computes."""
 
+import functools
 import json
 import math
 import os
@@ -122,11 +123,55 @@ def test_next_byte_probabilities_sum_to_one():
     import numpy as np
     import pyarrow as pa
 
-    keys, counts = np.unique(ctw.context_keys(pa.array(["abracadabra", "abba", None, ""]))[0], return_counts=True)
-    levels = ctw.subtrees(keys, counts, 0)
-    for context in (keys[0], keys[-1], np.uint64(7 << 20)):
-        after = (context >> np.uint64(8) << np.uint64(8)) | np.arange(256, dtype=np.uint64)
-        assert math.isclose((10 ** ctw.log_probabilities(after, levels)).sum(), 1, rel_tol=1e-9)
+    keys = ctw.context_keys(pa.array(["abracadabra", "abba", None, ""]))[0]
+    top = ctw.top_of(*ctw.Subtrees(keys, np.ones(len(keys))).sums())
+    for near, far in (keys[0], keys[-1], (np.uint64(7 << 20), np.uint64(0))):
+        after = np.stack([np.full(256, near), far >> np.uint64(8) << np.uint64(8) | np.arange(256, dtype=np.uint64)], 1)
+        found = ctw.Subtrees(np.concatenate([keys, after]), np.repeat([1.0, 0.0], [len(keys), 256])).log_probabilities(top)
+        assert math.isclose((10 ** found[len(keys) :]).sum(), 1, rel_tol=1e-9)
+
+
+def plain_scores(learned: list[str], scored: list[str], depth: int) -> list[float]:
+    """Context-tree weighting node by node, with contexts of up to ``depth`` bytes."""
+    def bits(text):
+        data = b"\xff" * depth + text.encode() + b"\xff"
+        for at in range(depth, len(data)):
+            for i in range(8):
+                yield data[at - depth : at], (1 << i) | (data[at] >> (8 - i)), data[at] >> (7 - i) & 1
+
+    counts, children = Counter(), {}
+    for context, before, bit in (x for text in learned for x in bits(text)):
+        for d in range(depth + 1):
+            counts[context[depth - d :], before, bit] += 1
+            if d < depth:
+                children.setdefault((context[depth - d :], before), set()).add(context[depth - d - 1 :])
+
+    def weights(context, before):
+        zeros, ones = counts[context, before, 0], counts[context, before, 1]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own, 1.0
+        below = sum(known(longer, before)[0] for longer in children.get((context, before), ()))
+        both = max(own, below) + math.log1p(math.exp(-abs(own - below))) - math.log(2)
+        return both, math.exp(own - math.log(2) - both)
+
+    known = functools.cache(weights)
+
+    def chance(context, before, bit, d=0):
+        here = context[depth - d :]
+        own = (counts[here, before, bit] + 0.5) / (counts[here, before, 0] + counts[here, before, 1] + 1)
+        stop = known(here, before)[1]
+        return own if d == depth else stop * own + (1 - stop) * chance(context, before, bit, d + 1)
+
+    return [sum(math.log10(chance(*x)) for x in bits(text)) for text in scored]
+
+
+def test_scores_mix_contexts_of_up_to_twelve_bytes(spark):
+    texts = [" ".join(random.Random(i).choice(("left turning goes north", "right turning goes south")) for _ in range(4)) for i in range(12)]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in ctw.score_documents(rows, F.col("doc_id") >= 8).collect()}
+    for i, want in enumerate(plain_scores(texts[:8], texts, 12)):
+        assert math.isclose(found[i], want, rel_tol=1e-5)
 
 
 def test_fingerprints_estimate_weighted_similarity(spark, odd):
