@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 24
+#: The standard error of a likeness is then at most 0.045.
+SAMPLES = 128
 
 
 def _sample(word: Column, log_weight: Column, coordinate: int) -> Column:

@@ -185,6 +185,16 @@ def test_fingerprints_estimate_weighted_similarity(spark, odd):
     assert prints[0] == prints[2] and prints[3] == prints[4] != prints[0]
 
 
+def test_likeness_is_close_at_the_usual_number_of_samples(spark):
+    pairs = [(i, prose(2 * i, 200), prose(2 * i, 100 + 2 * i) + " " + prose(2 * i + 1, 60)) for i in range(40)]
+    sides = [fingerprints.fingerprints(spark.createDataFrame([(p[0], p[k]) for p in pairs], "doc_id long, text string"), ["doc_id"]) for k in (1, 2)]
+    both = sides[0].join(sides[1].withColumnRenamed("fingerprint", "other"), "doc_id")
+    found = {r.doc_id: r.near for r in both.select("doc_id", fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near")).collect()}
+    for i, left, right in pairs:
+        a, b = Counter(left.split()), Counter(right.split())
+        assert abs(found[i] - (a & b).total() / (a | b).total()) < 0.15
+
+
 def test_mix_reaches_its_targets(spark, odd, nothing):
     rows = [(i, prose(i, 20 + i % 50), ("a", "b", "c", None)[min(3, i % 7)], None, None) for i in range(700)]
     documents = spark.createDataFrame(rows, SCHEMA)
