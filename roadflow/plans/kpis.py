@@ -6,7 +6,10 @@ before it and later. Without it, every valid reading counts.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, LOOKBACK_MINUTES, KpiSettings, settings_at
 from roadflow.operators import episodes, history, kpis, reports
@@ -110,8 +113,8 @@ FROM paired
 WHERE next_hour IS NOT NULL AND next_hour > event_hour + INTERVAL {BUCKET_SECONDS} SECOND
 """
 
-# Merging one snapshot per day, each covering its day and everything after,
-# leaves every bucket holding the snapshot of its own day, which saw all of it.
+# Each refresh starts with a bucket and covers everything after, so every bucket
+# ends up with the row of a refresh that saw all of it.
 KPI_HISTORY_UPSERT_SQL = CONGESTION_BY_ZONE_SQL
 
 
@@ -215,6 +218,21 @@ def _stored_history(spark: SparkSession, path: str) -> DataFrame | None:
     return read_layer(spark, path, CONGESTION_BY_ZONE) if exists else None
 
 
+#: Refreshes merged when no times are given.
+HISTORY_REFRESHES = 4
+
+
+def _refresh_times(bucketed: DataFrame, lookback_minutes: int) -> list[_dt.datetime]:
+    """Refresh times over all readings: the first looks back to the oldest bucket, each later one half as far from the newest."""
+    seconds = F.col("event_hour").cast("long")
+    low, high = bucketed.agg(F.min(seconds), F.max(seconds)).first()
+    if low is None:
+        return []
+    buckets = (high - low) // BUCKET_SECONDS
+    starts = sorted({low + (buckets - (buckets >> i)) * BUCKET_SECONDS for i in range(HISTORY_REFRESHES)})
+    return [_dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=start, minutes=lookback_minutes) for start in starts]
+
+
 def kpi_history_upsert(
     spark: SparkSession,
     folder: str,
@@ -224,23 +242,33 @@ def kpi_history_upsert(
 ) -> DataFrame:
     """Merge the zone congestion snapshots of several refreshes into the stored history.
 
-    ``as_ofs`` are the refresh times, in increasing order; without them one
-    refresh covers all readings. A key takes the row of the last refresh that
-    produced it, and every other stored row stays. A refresh sees all readings
-    from its cutoff on, so later refreshes repeat the whole buckets of the
-    first: those are merged once, and each refresh adds only the bucket that
-    its cutoff falls inside. The merged history is written to the checkpoint
+    ``as_ofs`` are the refresh times, in increasing order. A key takes the row
+    of the last refresh that produced it, and every other stored row stays. A
+    refresh sees all readings from its cutoff on, so later refreshes repeat the
+    whole buckets of the first: those are merged once, and each refresh adds
+    only the bucket that its cutoff falls inside.
+
+    Without ``as_ofs`` the times come from the readings. The first refresh
+    covers all of them and is stored, and the whole snapshots of some later ones
+    are merged into it; together those are smaller than the first. The merged
+    history is written to the checkpoint
     folder before it replaces ``history_path``.
     """
     ensure_checkpoint_dir(spark)
     bucketed = with_bucket(clean_readings(tables.raw_readings(spark, folder)))
-    runs = [_settings(as_of, lookback_minutes) for as_of in ([None] if as_ofs is None else as_ofs)]
+    times = _refresh_times(bucketed, lookback_minutes) if as_ofs is None else as_ofs
+    runs = [_settings(as_of, lookback_minutes) for as_of in times]
     merged = _stored_history(spark, history_path) if history_path else None
     if not runs:
         return merged if merged is not None else spark.createDataFrame([], CONGESTION_BY_ZONE)
-    sums = history.zone_bucket_sums(within_lookback(bucketed, runs[0].cutoff()), runs[0])
-    cut = [bucket for run in runs if (bucket := history.cut_bucket(bucketed, run)) is not None]
-    snapshots = [history.whole_buckets(sums, runs[0]), *cut]
+    if as_ofs is None:
+        first, *later = [history.whole_buckets(history.zone_bucket_sums(within_lookback(bucketed, run.cutoff()), run), run) for run in runs]
+        merged = _checkpointed(history.upsert_many(merged, [first], history.ZONE_KEYS))
+        snapshots = later
+    else:
+        sums = history.zone_bucket_sums(within_lookback(bucketed, runs[0].cutoff()), runs[0])
+        cut = [bucket for run in runs if (bucket := history.cut_bucket(bucketed, run)) is not None]
+        snapshots = [history.whole_buckets(sums, runs[0]), *cut]
     for start in range(0, len(snapshots), HISTORY_CHECKPOINT_EVERY):
         merged = _checkpointed(history.upsert_many(merged, snapshots[start : start + HISTORY_CHECKPOINT_EVERY], history.ZONE_KEYS))
     if history_path:

@@ -81,3 +81,17 @@ def test_history_of_several_refreshes_equals_one_merge_per_refresh(spark, small_
         want = one if want is None else history.upsert(want, one, KEYS)
     got = kpis.kpi_history_upsert(spark, small_dir, as_ofs=runs)
     assert same_rows(got.select(*KEYS, "event_count"), want.select(*KEYS, "event_count"))
+
+
+def test_history_without_times_merges_later_refreshes_into_the_first(spark, small_dir, monkeypatch):
+    merges = []
+
+    def counted(stored, snapshots, keys, merge=history.upsert_many):
+        merges.append((0 if stored is None else stored.count(), [snapshot.count() for snapshot in snapshots]))
+        return merge(stored, snapshots, keys)
+
+    monkeypatch.setattr(history, "upsert_many", counted)
+    got = kpis.kpi_history_upsert(spark, small_dir)
+    assert same_rows(got.select(*KEYS, "event_count"), kpis.congestion_by_zone(spark, small_dir).select(*KEYS, "event_count"))
+    stored, later = merges[-1]
+    assert stored == got.count() and later and all(0 < rows < stored for rows in later)
