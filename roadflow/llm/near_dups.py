@@ -12,8 +12,9 @@ That count allows two short cuts that lose no candidate:
   makes exactly those frequent postings.
 * skip: classes already known to be connected need no further comparison. A
   crowded posting is first compared with its most typical member, which joins
-  the bulk of a large group. Of the rest, only pairs from different components
-  are listed whose shingles that stand in any other text could suffice.
+  the bulk of a large group. The few texts left over are then compared by how
+  they differ from this member, which is far less than whole texts, and a pair
+  is only listed if these differences prove it to be a link.
 
 Every link is confirmed on the two full shingle sets.
 """
@@ -40,6 +41,8 @@ MATCHES = 12
 #: compared with single members, in so many rounds.
 FEW = 8
 STAR_ROUNDS = 3
+#: Members left over after that are dealt over so many lanes, each of which sees all they are compared with.
+LANES = 16
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -146,6 +149,33 @@ def _possible(members: DataFrame, others: DataFrame, similarity: int, once: bool
     return pairs.select(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).distinct()
 
 
+def _left_over(members: DataFrame, hubs: DataFrame, roots: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) of different components that are linked, among the members that met the same hub.
+
+    What two texts have apart follows from what each has apart from the hub: the
+    shingles that only one of them adds to it or only one of them lacks. One of
+    the two is never in the hub's component, so only such members ask, dealt over
+    several lanes.
+    """
+    hub_roots = hubs.select("slot", F.col("set_id").alias("hub")).join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
+    met = members.join(hub_roots, "slot").filter("set_id != hub")
+    met = met.select("hub", (F.col("root") != F.coalesce("hub_root", "hub")).alias("asks"), "set_id", "root", "n_shingles").distinct()
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    met = met.join(side("hub"), "hub").join(side("set_id"), "set_id")
+    added, lacking = F.array_except("set_id_shingles", "hub_shingles"), F.array_except("hub_shingles", "set_id_shingles")
+    met = written(met.select("hub", "asks", "set_id", "root", "n_shingles", added.alias("added"), lacking.alias("lacking")), "left-over")
+    asking = met.filter("asks").drop("asks").withColumn("lane", F.pmod(F.xxhash64("set_id"), F.lit(LANES)).cast("int"))
+    others = met.select(*[F.col(c).alias(f"{c}_x") for c in met.columns], F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane_x"))
+    most = (100 - similarity) * (F.col("n_shingles") + F.col("n_shingles_x"))
+    least_apart = F.abs(F.size("added") - F.size("added_x")) + F.abs(F.size("lacking") - F.size("lacking_x"))
+    together = F.size(F.array_intersect("added", "added_x")) + F.size(F.array_intersect("lacking", "lacking_x"))
+    apart = F.size("added") + F.size("added_x") + F.size("lacking") + F.size("lacking_x") - 2 * together
+    once = ~F.col("asks_x") | (F.col("set_id") < F.col("set_id_x"))
+    linked = (F.col("root") != F.col("root_x")) & once & ((100 + similarity) * least_apart <= most) & ((100 + similarity) * apart <= most)
+    pairs = asking.join(others, (F.col("hub") == F.col("hub_x")) & (F.col("lane") == F.col("lane_x")) & linked)
+    return pairs.select(F.least("set_id", "set_id_x").alias("a"), F.greatest("set_id", "set_id_x").alias("b")).distinct()
+
+
 def _with_slots(members: DataFrame) -> DataFrame:
     return members.join(members.groupBy("set_id").agg(F.collect_list("slot").alias("slots")), "set_id")
 
@@ -170,9 +200,9 @@ def _links(documents: DataFrame, signed: DataFrame, similarity: int) -> DataFram
             hubs = written(open_posts.groupBy("slot").agg(typical).select("slot", "hub.*"), "hubs")
             pairs = _possible(open_posts, hubs, similarity)
         else:
-            listed = _with_slots(open_posts)
-            pairs = _possible(listed, listed, similarity, once=True)
+            pairs = _left_over(open_posts, first_hubs, roots, sets, similarity)
         if not turn:
+            first_hubs = hubs  # the most typical ones, so that other members have least that these lack
             listed = _with_slots(few)
             pairs = pairs.union(_possible(listed, listed, similarity, once=True)).distinct()
         found = written(confirmed(pairs, classes, sets, MATCHES, similarity), "links")
@@ -226,8 +256,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """The documents with one row left of each near-duplicate group, all columns as they were."""
-    groups = near_duplicates(documents).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    rows = documents.withColumn("kept_hash", F.xxhash64("text"))
-    same = F.col("kept_id").eqNullSafe(F.col("doc_id").cast("long")) & (groups.kept_hash == rows.kept_hash)
-    return rows.join(groups.distinct(), same, "left_semi").dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash")
+    """The documents with one row left of each near-duplicate group, all columns as they were.
+
+    The row with the smallest doc_id stays. Null, empty and blank texts are like no
+    other and all stay, of repeated rows one, and an empty table gives no rows.
+    """
+    kept = near_duplicates(documents).filter("kept").select("doc_id", "text_hash").distinct()
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

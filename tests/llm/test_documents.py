@@ -69,16 +69,36 @@ def test_near_duplicates_match_all_pairs(spark, odd, nothing):
 
 def test_large_group_of_edited_copies_matches_all_pairs(spark):
     base, rows = prose(5, 120).split(), []
-    for i in range(60):
+    for i in range(120):
         pick, words = random.Random(i), list(base)
         for _ in range(pick.randrange(9)):
-            words[pick.randrange(120)] = f"edit{pick.random()}"
+            words[pick.randrange(len(words))] = f"edit{pick.random()}"
+        if i % 4 == 1:
+            words = words[: 120 - pick.randrange(40)]
+        if i % 4 == 2:
+            words += prose(i // 8, pick.randrange(40)).split()
         rows.append((i, " ".join(words), "s", None, None))
     found = near_dups.near_duplicates(spark.createDataFrame(rows, SCHEMA)).drop("text_hash").collect()
     assert sorted(map(tuple, found), key=str) == plain_groups(rows)
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rows, similar = [], set()
+    for i in range(400):
+        words, pick = prose(5000 + i, 150).split(), random.Random(i)
+        edited = list(words)
+        for place in pick.sample(range(0, 150, 6), 3 + i % 3):
+            edited[place] = "edited"
+        sets = [{tuple(x[j : j + 5]) for j in range(146)} for x in (words, edited)]
+        if 0.75 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) <= 0.8:
+            similar.add(2 * i)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(edited))]
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).filter("component_id < doc_id").collect()
+    assert len(similar) > 100 and similar <= {r.component_id for r in found}
+
+
 def test_one_document_of_each_group_stays(odd):
+    odd = odd.withColumns({"kept_id": F.lit(1), "kept_hash": F.lit(2), "id": F.lit(3), "row": F.lit(4)})
     kept = near_dups.distinct_documents(odd)
     assert kept.columns == odd.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 6, 8, 10, None])
