@@ -19,7 +19,7 @@ from roadflow.plans import tables
 from roadflow.plans.readings import READINGS_SQL, VALID_SQL, bucket_sql
 from roadflow.schemas import CONGESTION_BY_ZONE
 from roadflow.session import ensure_checkpoint_dir
-from roadflow.sources.lake import read_layer
+from roadflow.sources.dated import DatedTable
 
 
 def _recent_sql(seconds: int) -> str:
@@ -211,13 +211,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 HISTORY_CHECKPOINT_EVERY = 8
 
 
-def _stored_history(spark: SparkSession, path: str) -> DataFrame | None:
-    """What earlier runs stored, or None before the first."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
-    return read_layer(spark, path, CONGESTION_BY_ZONE) if exists else None
-
-
 #: Refreshes merged when no times are given.
 HISTORY_REFRESHES = 4
 
@@ -250,15 +243,15 @@ def kpi_history_upsert(
 
     Without ``as_ofs`` the times come from the readings. The first refresh
     covers all of them and is stored, and the whole snapshots of some later ones
-    are merged into it; together those are smaller than the first. The merged
-    history is written to the checkpoint
-    folder before it replaces ``history_path``.
+    are merged into it; together those are smaller than the first. A run that breaks off
+    leaves the history at ``history_path`` as it was.
     """
     ensure_checkpoint_dir(spark)
     bucketed = with_bucket(clean_readings(tables.raw_readings(spark, folder)))
     times = _refresh_times(bucketed, lookback_minutes) if as_ofs is None else as_ofs
     runs = [_settings(as_of, lookback_minutes) for as_of in times]
-    merged = _stored_history(spark, history_path) if history_path else None
+    stored = DatedTable(spark, history_path, CONGESTION_BY_ZONE) if history_path else None
+    merged = stored.read() if stored and stored.exists() else None
     if not runs:
         return merged if merged is not None else spark.createDataFrame([], CONGESTION_BY_ZONE)
     if as_ofs is None:
@@ -271,6 +264,6 @@ def kpi_history_upsert(
         snapshots = [history.whole_buckets(sums, runs[0]), *cut]
     for start in range(0, len(snapshots), HISTORY_CHECKPOINT_EVERY):
         merged = _checkpointed(history.upsert_many(merged, snapshots[start : start + HISTORY_CHECKPOINT_EVERY], history.ZONE_KEYS))
-    if history_path:
-        merged.write.mode("overwrite").parquet(history_path)
+    if stored:
+        stored.replace(merged, whole=True)
     return merged

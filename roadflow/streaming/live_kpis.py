@@ -8,13 +8,13 @@ covered time span, not by the reading volume). Partial aggregation runs
 before the state shuffle, so a busy zone is combined on the map side.
 
 The query runs in update mode: each micro-batch emits only the zone buckets
-it changed, with their new totals. ``foreachBatch`` merges those into a
-Parquet table partitioned by ``dt``: only the dates the batch touched are
-read, their changed buckets replaced, and those dates rewritten by dynamic
-partition overwrite, so the cost of a batch follows what it changed, not
-the whole history. Replaying a batch after a failure recomputes the same
-changed rows from the checkpointed state and merges them again to the same
-table, so a restart neither loses nor double-counts readings.
+it changed, with their new totals. ``foreachBatch`` merges those into a table
+stored by date: only the dates the batch touched are read, and new versions of
+them are written beside the old ones, so the cost of a batch follows what it
+changed, not the whole history, and a crash during a write leaves the table as
+it was. Replaying a batch after a failure recomputes the same changed rows from
+the checkpointed state and merges them again to the same table, so a restart
+neither loses nor double-counts readings.
 
 Critical zones are kept as the full congestion table and filtered by the
 threshold when read, so a bucket that late readings pull below the threshold
@@ -26,7 +26,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +38,7 @@ from roadflow.operators.messages import landed_readings
 from roadflow.operators.timeline import with_bucket
 from roadflow.schemas import CONGESTION_BY_ZONE, TRAFFIC_BY_ZONE
 from roadflow.session import use_utc
+from roadflow.sources.dated import DatedTable
 
 
 @dataclass(frozen=True)
@@ -84,70 +84,32 @@ def _threshold(settings: LiveKpiSettings) -> float:
     return float(settings.kpi.congestion_threshold if settings.kpi else CONGESTION_THRESHOLD)
 
 
-def _read_stored(spark: SparkSession, settings: LiveKpiSettings) -> DataFrame:
-    schema = stored_schema(settings.output)
-    return spark.read.schema(schema).parquet(settings.table_path).select(*schema.fieldNames())
+def stored_table(spark: SparkSession, settings: LiveKpiSettings) -> DatedTable:
+    """The table that a live output is kept in."""
+    return DatedTable(spark, settings.table_path, stored_schema(settings.output))
 
 
 def read_live_kpis(spark: SparkSession, settings: LiveKpiSettings) -> DataFrame:
     """The live output as it stands: the stored table, filtered for critical zones."""
-    table = _read_stored(spark, settings)
+    table = stored_table(spark, settings).read()
     if settings.output == "critical_zones":
         table = table.where(F.col("congestion_rate") >= F.lit(_threshold(settings)))
     return table
 
 
-def _ensure_table(spark: SparkSession, settings: LiveKpiSettings) -> None:
-    """Create the stored table empty (typed, partitioned by dt) when it does not exist yet."""
-    try:
-        _read_stored(spark, settings)
-    except AnalysisException:
-        empty = spark.createDataFrame([], stored_schema(settings.output))
-        empty.write.mode("overwrite").partitionBy(LIVE_KEYS[0]).parquet(settings.table_path)
-
-
-def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` (replacing what a previous batch left) and read back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def merge_changed(spark: SparkSession, changed: DataFrame, settings: LiveKpiSettings) -> None:
-    """Replace the changed buckets in the stored table, rewriting only the dates they fall on.
-
-    ``changed`` holds the new totals of every bucket a micro-batch updated.
-    It is staged first, so the stateful batch runs once; the merged dates are
-    staged before the write, since they are read from the very table they
-    overwrite. Both staging folders sit under the query's checkpoint location
-    and are overwritten by every batch, so they hold one batch at most and a
-    replayed batch simply writes them again.
-    """
-    staging = f"{settings.checkpoint_path.rstrip('/')}/merge_staging"
-    changed = _staged(spark, changed, f"{staging}/changed")
-    dates = [r[0] for r in changed.select(LIVE_KEYS[0]).distinct().collect()]
-    if not dates:
-        return
-    current = _read_stored(spark, settings).where(F.col(LIVE_KEYS[0]).isin(dates))
-    kept = current.join(changed.select(*LIVE_KEYS), LIVE_KEYS, "left_anti")
-    merged = _staged(spark, kept.unionByName(changed), f"{staging}/merged")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LIVE_KEYS[0])
-        .parquet(settings.table_path)
-    )
-
-
 def start_live_kpis(messages: DataFrame, settings: LiveKpiSettings) -> StreamingQuery:
     """Start the stateful query that keeps ``settings.table_path`` current."""
     spark = messages.sparkSession
     use_utc(spark)
-    _ensure_table(spark, settings)
     measures = live_zone_measures(messages, settings)
-    columns = stored_schema(settings.output).fieldNames()
+    table = stored_table(spark, settings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_changed(batch.sparkSession, batch.select(*columns), settings)
+        changed = batch.select(*table.schema.fieldNames()).persist()
+        try:
+            table.merge(changed, LIVE_KEYS)
+        finally:
+            changed.unpersist()
 
     writer = (
         measures.writeStream.outputMode("update")
