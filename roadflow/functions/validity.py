@@ -13,6 +13,9 @@ comparisons lets the Parquet reader push them down.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,13 +49,14 @@ def rule_conditions() -> dict[str, Column]:
     }
 
 
+def is_valid_reading(timed: Column) -> Column:
+    """Whether every rule holds, with ``timed`` in place of the rule for event times; never NULL."""
+    return reduce(operator.and_, [timed, *[holds for name, holds in rule_conditions().items() if name != "event_time"]])
+
+
 def is_valid() -> Column:
     """True exactly for valid readings; never NULL."""
-    conds = list(rule_conditions().values())
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    return is_valid_reading(rule_conditions()["event_time"])
 
 
 #: The rules a reading's time and metrics must meet, whatever ids it carries.

@@ -2,9 +2,13 @@
 
 Parsing uses ``from_json`` against the fixed eight-field schema: unknown keys
 are ignored, missing keys and JSON null give NULL, key names are
-case-sensitive, and NaN and Infinity are accepted as numbers. A hidden
-corrupt-record column tells malformed text and mistyped fields apart from
-good rows, so routing needs no second parse.
+case-sensitive, and NaN and Infinity are accepted as numbers.
+
+The parser stops after the first object and would ignore what follows it. So
+the text is put into a list inside an object that ends with a mark of its own:
+only text that is exactly one object gives a list of one and the mark. A hidden
+corrupt-record column tells mistyped fields apart from good rows, so routing
+needs no second parse.
 """
 
 from __future__ import annotations
@@ -19,7 +23,13 @@ from roadflow.schemas import READING_FIELDS, WIRE_READING
 
 CORRUPT_FIELD = "_corrupt_record"
 
-_PARSE_SCHEMA = T.StructType(WIRE_READING.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+_PARSE_SCHEMA = T.StructType(
+    [
+        T.StructField("readings", T.ArrayType(WIRE_READING)),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField(CORRUPT_FIELD, T.StringType()),
+    ]
+)
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
@@ -34,28 +44,35 @@ def decode_value(value: Column | str) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse text into a struct of the eight reading fields plus the corrupt-record text.
+    """Parse text into a struct for ``is_object``, ``is_dead`` and ``reading_fields``.
 
-    The struct is NULL for NULL or empty text. Text that is not one JSON object
-    gives NULL fields; a present field that does not fit its type gives NULL
-    for that field. In both cases the corrupt-record field holds the text.
+    A present field that does not fit its type gives NULL for that field.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    wrapped = F.concat(F.lit('{"readings":['), text, F.lit('],"complete":true}'))
+    return F.from_json(wrapped, _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def is_object(parsed: Column) -> Column:
+    """Whether the text was exactly one JSON object; never NULL."""
+    readings = parsed.getField("readings")
+    one = (F.size(readings) == 1) & F.get(readings, F.lit(0)).isNotNull() & parsed.getField("complete")
+    return F.coalesce(one, F.lit(False))
 
 
 def is_dead(parsed: Column) -> Column:
     """A message the ingest cannot use: empty, not one JSON object, or a mistyped field."""
-    return parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
+    return ~is_object(parsed) | parsed.getField(CORRUPT_FIELD).isNotNull()
 
 
-def is_dead_compat(parsed: Column) -> Column:
+def is_dead_compat(text: Column) -> Column:
     """The original routing: only an empty or NULL payload is dead."""
-    return parsed.isNull()
+    return F.coalesce(F.octet_length(text) == 0, F.lit(True))
 
 
 def reading_fields(parsed: Column) -> list[Column]:
-    """The eight reading fields of a parsed struct, as top-level columns."""
-    return [parsed.getField(name).alias(name) for name in READING_FIELDS]
+    """The eight reading fields as top-level columns, all NULL unless the text was one object."""
+    reading = F.when(is_object(parsed), F.get(parsed.getField("readings"), F.lit(0)))
+    return [reading.getField(name).alias(name) for name in READING_FIELDS]
 
 
 def encode_reading(pattern: str = EVENT_TIME_PATTERN) -> Column:

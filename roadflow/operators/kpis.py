@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from roadflow.config import CONGESTION_THRESHOLD, KpiSettings
 from roadflow.functions.models import congestion_flag
 from roadflow.functions.time import utc_date
-from roadflow.operators.timeline import recent_readings
 from roadflow.schemas import CONGESTION_BY_ZONE, SPEED_BY_ROAD, TRAFFIC_BY_ZONE
 
 _ZONE_KEYS = ["dt", "event_hour", "zone"]
@@ -116,12 +115,27 @@ def congestion_flags(clean: DataFrame, settings: KpiSettings | None = None) -> D
     )
 
 
-def kpi_tables(readings: DataFrame, settings: KpiSettings) -> dict[str, DataFrame]:
-    """The four KPI tables of one refresh, from raw readings, for one ``as_of``."""
-    recent = recent_readings(readings, settings)
-    return {
-        "traffic_by_zone": traffic_by_zone(recent),
-        "speed_by_road": speed_by_road(recent),
-        "congestion_by_zone": congestion_by_zone(recent, settings),
-        "critical_zones": critical_zones(congestion_by_zone(recent, settings), settings.congestion_threshold),
-    }
+def threshold_sensitivity(
+    recent: DataFrame,
+    occupancy_thresholds: list[float],
+    speed_thresholds: list[float],
+    congestion_thresholds: list[float],
+) -> DataFrame:
+    """How many zone buckets, and in how many zones, turn critical under every combination of thresholds.
+
+    One scan counts each bucket's congested readings under every pair of
+    occupancy and speed thresholds; all combinations follow from those counts.
+    """
+    pairs = [(float(o), float(s)) for o in occupancy_thresholds for s in speed_thresholds]
+    flags = [F.sum(congestion_flag(*pair)).alias(f"congested_{i}") for i, pair in enumerate(pairs)]
+    buckets = recent.groupBy("event_hour", "zone").agg(F.count(F.lit(1)).alias("n"), *flags)
+    combinations = [(i, *pair, float(c)) for i, pair in enumerate(pairs) for c in congestion_thresholds]
+    critical = [F.count_if(F.col(f"congested_{i}") / F.col("n") >= c).alias(f"critical_{j}") for j, (i, _, _, c) in enumerate(combinations)]
+    zones = buckets.groupBy("zone").agg(*critical)
+    totals = zones.agg(
+        *[F.coalesce(F.sum(f"critical_{j}"), F.lit(0)).alias(f"buckets_{j}") for j in range(len(combinations))],
+        *[F.count_if(F.col(f"critical_{j}") > 0).alias(f"zones_{j}") for j in range(len(combinations))],
+    )
+    rows = ", ".join(f"{o!r}D, {s!r}D, {c!r}D, buckets_{j}, zones_{j}" for j, (_, o, s, c) in enumerate(combinations))
+    names = "occupancy_threshold, speed_threshold, congestion_threshold, critical_buckets, critical_zone_count"
+    return totals.selectExpr(f"stack({len(combinations)}, {rows}) as ({names})")

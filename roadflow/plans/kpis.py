@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, LOOKBACK_MINUTES, KpiSettings, settings_at
-from roadflow.operators import episodes, history, kpis, reports
+from roadflow.operators import episodes, history, kpis, patterns, reports
 from roadflow.operators.quality import clean_readings
 from roadflow.operators.timeline import recent_readings, with_bucket, within_lookback
 from roadflow.plans import tables
@@ -113,6 +113,44 @@ FROM paired
 WHERE next_hour IS NOT NULL AND next_hour > event_hour + INTERVAL {BUCKET_SECONDS} SECOND
 """
 
+#: First hour forecast unless another is given.
+FORECAST_START = "2025-11-02 00:00:00"
+
+#: Thresholds compared with the standard ones, which stand in the middle.
+OCCUPANCY_CHOICES = (60.0, 70.0, 80.0)
+SPEED_CHOICES = (15.0, 20.0, 25.0)
+CONGESTION_CHOICES = (0.5, 0.6, 0.7)
+
+THRESHOLD_SENSITIVITY_SQL = f"""{_recent_sql(BUCKET_SECONDS)},
+choices AS (
+  SELECT o.v::DOUBLE AS occupancy_threshold, s.v::DOUBLE AS speed_threshold, c.v::DOUBLE AS congestion_threshold
+  FROM (SELECT unnest([60.0, 70.0, 80.0]) AS v) o, (SELECT unnest([15.0, 20.0, 25.0]) AS v) s,
+       (SELECT unnest([0.5, 0.6, 0.7]) AS v) c
+),
+critical AS (
+  SELECT occupancy_threshold, speed_threshold, congestion_threshold, event_hour, zone FROM recent, choices
+  GROUP BY ALL
+  HAVING avg(CASE WHEN occupancy_rate >= occupancy_threshold OR average_speed <= speed_threshold THEN 1 ELSE 0 END)
+         >= congestion_threshold
+)
+SELECT occupancy_threshold, speed_threshold, congestion_threshold, count(event_hour)::BIGINT AS critical_buckets,
+       count(DISTINCT zone)::BIGINT AS critical_zone_count
+FROM choices LEFT JOIN critical USING (occupancy_threshold, speed_threshold, congestion_threshold) GROUP BY ALL
+"""
+
+ZONE_HOUR_DEVIATION_SQL = f"""
+WITH hourly AS ({HOURLY_TRAFFIC_BY_ZONE_SQL}),
+compared AS (
+  SELECT a.dt, a.event_hour, a.zone, a.avg_vehicle_count, a.avg_speed, count(b.dt)::BIGINT AS compared_days,
+         median(b.avg_vehicle_count) AS usual_vehicle_count, median(b.avg_speed) AS usual_speed
+  FROM hourly a LEFT JOIN hourly b ON a.zone = b.zone AND hour(a.event_hour) = hour(b.event_hour) AND a.dt <> b.dt
+  GROUP BY ALL
+)
+SELECT *, avg_vehicle_count / nullif(usual_vehicle_count, 0) AS vehicle_count_ratio,
+       avg_speed / nullif(usual_speed, 0) AS speed_ratio
+FROM compared
+"""
+
 # Each refresh starts with a bucket and covers everything after, so every bucket
 # ends up with the row of a refresh that saw all of it.
 KPI_HISTORY_UPSERT_SQL = CONGESTION_BY_ZONE_SQL
@@ -267,3 +305,25 @@ def kpi_history_upsert(
     if stored:
         stored.replace(merged, whole=True)
     return merged
+
+
+def threshold_sensitivity(
+    spark: SparkSession,
+    folder: str,
+    occupancy_thresholds=OCCUPANCY_CHOICES,
+    speed_thresholds=SPEED_CHOICES,
+    congestion_thresholds=CONGESTION_CHOICES,
+) -> DataFrame:
+    """Critical zone buckets under every combination of the three thresholds."""
+    recent = _recent(spark, folder, _settings(None, 0))
+    return kpis.threshold_sensitivity(recent, occupancy_thresholds, speed_thresholds, congestion_thresholds)
+
+
+def zone_hour_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volume and speed of every zone against the same hour on other days."""
+    return patterns.zone_hour_deviation(hourly_traffic_by_zone(spark, folder))
+
+
+def volume_forecast(spark: SparkSession, folder: str, start=FORECAST_START) -> DataFrame:
+    """Each zone's expected mean vehicle count for the 24 hours from ``start`` on."""
+    return patterns.volume_forecast(hourly_traffic_by_zone(spark, folder), start)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.config import EVENT_TIME_PATTERN, LOOKBACK_MINUTES
+from roadflow.config import EVENT_TIME_PATTERN, LOOKBACK_MINUTES, KpiSettings
 from roadflow.functions.wire import decode_value
-from roadflow.operators import messages
+from roadflow.operators import messages, restatement
 from roadflow.plans import tables
-from roadflow.session import scratch_path, use_utc
+from roadflow.schemas import CONGESTION_BY_ZONE
+from roadflow.session import ensure_checkpoint_dir, scratch_path, use_utc
+from roadflow.sources.dated import DatedTable
 from roadflow.sources.topic import TopicSource, write_messages
 
 #: Fallback event time of reproducible reports: 1970-01-01 00:00:00 UTC.
@@ -69,3 +71,30 @@ def late_readings(
 def dead_letter_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the ingest sets aside as dead letters, counted by cause."""
     return messages.dead_letter_causes(tables.traffic_messages(spark, folder))
+
+
+def topic_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of every topic partition that were lost, dead, rejected or resent."""
+    return messages.topic_audit(tables.traffic_messages(spark, folder))
+
+
+def late_kpi_restatement(
+    spark: SparkSession,
+    folder: str,
+    lateness_minutes: int = LOOKBACK_MINUTES,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Correct the stored zone congestion KPIs for late readings, and list the buckets that have any.
+
+    ``table_path`` holds the KPIs that the refreshes stored; if it is new, it is
+    first filled with what they saw, which is every reading but the late ones.
+    """
+    ensure_checkpoint_dir(spark)
+    settings = KpiSettings(lookback_minutes=0)
+    readings = messages.timed_readings(tables.traffic_messages(spark, folder), lateness_minutes)
+    sums = restatement.bucket_sums(readings, settings).checkpoint()
+    table = DatedTable(spark, table_path or scratch_path(spark, "zone-kpis"), CONGESTION_BY_ZONE)
+    if not table.exists():
+        table.replace(restatement.first_kpis(sums))
+    restatement.restate(table, sums)
+    return restatement.restatement_report(sums, settings.congestion_threshold)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, LOOKBACK_MINUTES, KpiSettings, settings_at
 from roadflow.functions.time import demand_factor as demand_factor_column
-from roadflow.operators import enrich, models, quality, stats, timeline
+from roadflow.operators import enrich, models, quality, registry, stats, timeline
 from roadflow.operators.kpis import congestion_by_zone, congestion_flags as flag_readings
 from roadflow.plans import tables
 
@@ -235,6 +235,42 @@ SELECT coalesce(r.sensor_id, a.sensor_id) AS sensor_id, r.status,
 FROM registry r FULL JOIN activity a ON r.sensor_id = a.sensor_id
 """
 
+REGISTRY_MISMATCHES_SQL = f"""
+WITH {READINGS_SQL},
+registered AS (
+  SELECT r.*, s.road_id AS own_road, o.road_id IS NOT NULL AS road_known, o.road_type AS own_type, o.zone AS own_zone
+  FROM readings r JOIN sensors s USING (sensor_id) LEFT JOIN roads o ON o.road_id = s.road_id
+),
+compared AS (
+  SELECT sensor_id, event_time, 'road_id' AS field, road_id AS reported, own_road AS registered FROM registered
+  UNION ALL SELECT sensor_id, event_time, 'road_type', road_type, own_type FROM registered WHERE road_known
+  UNION ALL SELECT sensor_id, event_time, 'zone', zone, own_zone FROM registered WHERE road_known
+)
+SELECT sensor_id, field, reported, registered, count(*)::BIGINT AS reading_count,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM compared WHERE reported IS DISTINCT FROM registered GROUP BY ALL
+"""
+
+MAINTENANCE_EFFECT_SQL = f"""
+WITH {READINGS_SQL},
+periods AS (
+  SELECT sensor_id, timezone('UTC', valid_from) AS valid_from, timezone('UTC', valid_to) AS valid_to
+  FROM sensor_status_history WHERE status = 'maintenance' AND valid_to > valid_from
+),
+checked AS (SELECT sensor_id, event_time, ({VALID_SQL}) AS ok FROM readings),
+met AS (
+  SELECT p.*, c.ok, c.event_time < p.valid_from AND c.event_time >= p.valid_from - INTERVAL 72 HOUR AS before,
+         c.event_time >= p.valid_to AND c.event_time < p.valid_to + INTERVAL 72 HOUR AS after
+  FROM periods p LEFT JOIN checked c USING (sensor_id)
+)
+SELECT sensor_id, valid_from, valid_to,
+       count(*) FILTER (WHERE before)::BIGINT AS readings_before,
+       avg(CASE WHEN ok THEN 0 ELSE 1 END) FILTER (WHERE before) AS invalid_share_before,
+       count(*) FILTER (WHERE after)::BIGINT AS readings_after,
+       avg(CASE WHEN ok THEN 0 ELSE 1 END) FILTER (WHERE after) AS invalid_share_after
+FROM met GROUP BY sensor_id, valid_from, valid_to
+"""
+
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw readings that pass every validity rule, unchanged."""
@@ -349,3 +385,13 @@ def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
         [tables.raw_readings(spark, folder), tables.sensor_measurements(spark, folder)],
         tables.sensors(spark, folder),
     )
+
+
+def registry_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose readings name another road, road type or zone than the registries."""
+    return registry.registry_mismatches(tables.raw_readings(spark, folder), tables.sensors(spark, folder), tables.roads(spark, folder))
+
+
+def maintenance_effect(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Share of invalid readings in the days before and after every finished maintenance period."""
+    return registry.maintenance_effect(tables.raw_readings(spark, folder), tables.sensor_status_history(spark, folder), days)

@@ -9,6 +9,7 @@ from roadflow.schemas import (
     ROAD_CLASSES,
     ROADS,
     SENSOR_MEASUREMENT,
+    SENSOR_STATUS,
     SENSORS,
     TOPIC_MESSAGE,
 )
@@ -35,6 +36,10 @@ def sensors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensors", SENSORS)
 
 
+def sensor_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sensor_status_history", SENSOR_STATUS)
+
+
 def roads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "roads", ROADS)
 

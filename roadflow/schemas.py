@@ -111,6 +111,15 @@ SENSORS = T.StructType(
     ]
 )
 
+SENSOR_STATUS = T.StructType(
+    [
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
 ROADS = T.StructType(
     [
         T.StructField("road_id", T.StringType()),

@@ -32,6 +32,13 @@ CASES = [
     (GOOD.replace("12", '"12"').encode(), True, None),
     (GOOD.replace("12", "12.5").encode(), True, None),
     (GOOD.replace("12", "3000000000").encode(), True, None),
+    (GOOD.encode() + b" junk", True, None),
+    (GOOD.encode() * 2, True, None),
+    (GOOD.encode() + b",", True, None),
+    (GOOD.encode() + b"," + GOOD.encode(), True, None),
+    (GOOD.encode() + b"]", True, None),
+    (b" \n", True, None),
+    (GOOD.encode() + b"\n ", False, {"vehicle_count": 12}),
     (GOOD.encode(), False, {"vehicle_count": 12, "event_time": _dt.datetime(2025, 10, 20, 7, 30, 15)}),
     (b"{}", False, {"sensor_id": None, "event_time": FALLBACK}),
     (GOOD.replace('"zone"', '"Zone"').encode(), False, {"zone": None}),
@@ -88,7 +95,53 @@ def test_landed_readings_follow_the_parsing_rules(topic):
 def test_compat_routing_only_drops_empty_payloads(topic):
     compat_dead = messages.dead_letters(topic, compat=True).count()
     assert compat_dead == 2
-    assert messages.parse_messages(topic, compat=True).count() == len(CASES) - 2
+    rows = messages.parse_messages(topic, compat=True).collect()
+    assert len(rows) == len(CASES) - 2
+    for r in rows:
+        text = CASES[r.offset][0]
+        if text.startswith(GOOD.encode()[:-1]) and text.strip() != GOOD.encode() and b"note" not in text:
+            assert set(r[2:]) == {None}, text
+        if b'"vehicle_count": "12"' in text:
+            assert r.vehicle_count is None and r.sensor_id == "s1"
+
+
+def test_each_message_is_parsed_once(topic):
+    plan = messages.landed_readings(topic)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_topic_audit_of_hand_built_partitions(spark):
+    other = GOOD.replace("s1", "s2")
+    sent = [
+        # topic, partition, offset, second, payload
+        ("a", 0, 5, 10, GOOD),
+        ("a", 0, 9, 11, GOOD),
+        ("a", 1, 3, 9, GOOD),
+        ("a", 1, 4, 9, "{} {}"),
+        ("a", 1, 5, 12, GOOD.replace("12,", "-1,")),
+        ("a", 1, 6, 13, None),
+        ("a", 1, 7, 14, "{}"),
+        ("a", 1, 8, 15, "{}"),
+        ("b", 0, 0, 1, GOOD),
+        ("b", 0, 1, 1, other),
+        ("b", 2, 1, 1, other),
+        ("b", 2, 2, 1, GOOD.replace("2025-10-20 07:30:15", "soon")),
+    ]
+    rows = [(None, p and p.encode(), topic, part, offset, _dt.datetime(2025, 10, 20, 9, 0, s), 0) for topic, part, offset, s, p in sent]
+    found = messages.topic_audit(spark.createDataFrame(rows[::-1], TOPIC_MESSAGE).repartition(3))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 0, 2, 5, 9, 3, 0, 0, 2),
+        ("a", 1, 6, 3, 8, 0, 2, 3, 0),
+        ("b", 0, 2, 0, 1, 0, 0, 0, 0),
+        ("b", 2, 2, 1, 2, 0, 0, 0, 1),
+    ]
+
+
+def test_topic_audit_adds_up_to_what_lands(spark, odd_dir):
+    topic = tables.traffic_messages(spark, odd_dir)
+    found = messages.topic_audit(topic).collect()
+    assert sum(r.message_count - r.dead_count for r in found) == messages.landed_readings(topic).count()
+    assert sum(r.message_count for r in found) == topic.count()
 
 
 def test_encoded_readings_parse_back_to_the_same_fields(spark, topic):
@@ -117,6 +170,8 @@ CAUSE_CASES = [
     (b"not json at all", "malformed"),
     (b'{"sensor_id": "s1", "road_id"', "malformed"),
     (b'{"a": 1,}', "malformed"),
+    (GOOD.encode() + b" junk", "malformed"),
+    (GOOD.encode() * 2, "malformed"),
     (GOOD.encode(), None),
 ]
 

@@ -34,6 +34,10 @@ CASES = {
     "sensor_enrichment": (readings.sensor_enrichment, readings.SENSOR_ENRICHMENT_SQL),
     "measurement_zone_kpis": (readings.measurement_zone_kpis, readings.MEASUREMENT_ZONE_KPIS_SQL),
     "sensor_health": (readings.sensor_health, readings.SENSOR_HEALTH_SQL),
+    "registry_mismatches": (readings.registry_mismatches, readings.REGISTRY_MISMATCHES_SQL),
+    "maintenance_effect": (readings.maintenance_effect, readings.MAINTENANCE_EFFECT_SQL),
+    "threshold_sensitivity": (kpis.threshold_sensitivity, kpis.THRESHOLD_SENSITIVITY_SQL),
+    "zone_hour_deviation": (kpis.zone_hour_deviation, kpis.ZONE_HOUR_DEVIATION_SQL),
     "traffic_by_zone": (kpis.traffic_by_zone, kpis.TRAFFIC_BY_ZONE_SQL),
     "speed_by_road": (kpis.speed_by_road, kpis.SPEED_BY_ROAD_SQL),
     "congestion_by_zone": (kpis.congestion_by_zone, kpis.CONGESTION_BY_ZONE_SQL),
