@@ -47,10 +47,6 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     return as_readings(readings).where(~is_valid())
 
 
-def clean_readings_compat(readings: DataFrame) -> DataFrame:
-    """Clean set under the original three-valued rule (NaN speeds pass)."""
-    return as_readings(readings).where(is_valid_compat())
-
 
 def rejected_readings_compat(readings: DataFrame) -> DataFrame:
     """Reject set under the original rule: rows whose predicate is false.

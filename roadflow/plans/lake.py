@@ -108,11 +108,15 @@ def kpi_refresh(
     as_of=None,
     lookback_minutes: int = LOOKBACK_MINUTES,
     storage: StoragePaths | None = None,
+    **thresholds: float,
 ) -> DataFrame:
-    """The batch KPI job over the raw readings, summarised as six output rows."""
+    """The batch KPI job over the raw readings, summarised as six output rows.
+
+    ``thresholds`` are any of ``KpiSettings``' three.
+    """
     use_utc(spark)
     raw = read_raw_layer(spark, f"{folder.rstrip('/')}/raw_readings.parquet")
-    settings = settings_at(as_of, lookback_minutes)
+    settings = settings_at(as_of, lookback_minutes, **thresholds)
     return settled(refresh_kpis(spark, raw, refresh_paths(spark, storage), settings))
 
 

@@ -53,11 +53,3 @@ def check_published(spark: SparkSession, target: Target) -> DataFrame:
     _, read_table = _io(target)
     published = {table: read_table(spark, target, table) for table in PUBLISHED_TABLES.values()}
     return gate(row_counts(published))
-
-
-def snapshot_row_counts(spark: SparkSession, analytics_path: str) -> DataFrame:
-    """Row counts of the four KPI snapshots, labelled with their published names."""
-    tables = {
-        table: read_kpi_table(spark, analytics_path, name) for name, table in PUBLISHED_TABLES.items()
-    }
-    return row_counts(tables).select("table", F.col("count").cast("bigint").alias("count"))

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from roadflow.config import LOOKBACK_MINUTES, KpiSettings, StoragePaths, settings_at
 from roadflow.operators.messages import encode_readings
-from roadflow.operators.reports import settled
 from roadflow.plans import tables
 from roadflow.plans.lake import refresh_paths
 from roadflow.plans.messages import REPORT_FALLBACK_TIME
-from roadflow.plans.publish import check_published, publish_kpis
-from roadflow.plans.refresh import refresh_kpis
+from roadflow.plans.operation import refresh_and_publish
 from roadflow.schemas import DEAD_LETTER
 from roadflow.session import scratch_path, use_utc
 from roadflow.sources.catalog import new_database
@@ -164,9 +162,13 @@ def refresh_cycle(
     fallback_time=REPORT_FALLBACK_TIME,
     storage: StoragePaths | None = None,
     target=None,
+    **thresholds: float,
 ) -> DataFrame:
     """One scheduled cycle: bounded ingest, KPI refresh, publish, gate; published counts.
 
+    ``thresholds`` are any of ``KpiSettings``' three. A cycle fails while another
+    refresh of the same ``storage`` runs.
+
     With the same ``storage`` and ``target``, a rerun with no new messages
     ingests nothing and rewrites the same KPI rows, so the counts repeat.
     """
@@ -175,11 +177,6 @@ def refresh_cycle(
         storage = StoragePaths(base=scratch_path(spark, "lake"))
     ingest = ingest_settings(spark, storage, fallback_time)
     run_ingest(spark, topic_export(folder), ingest)
-    raw = read_raw_layer(spark, ingest.raw_path)
-    settings = settings_at(as_of, lookback_minutes)
-    paths = refresh_paths(spark, storage)
-    refresh_kpis(spark, raw, paths, settings, stored_dt_is_event_date=True)
-    if target is None:
-        target = new_database(spark)
-    publish_kpis(spark, paths.analytics, target, mode="overwrite")
-    return settled(check_published(spark, target).select("table", "count"))
+    settings = settings_at(as_of, lookback_minutes, **thresholds)
+    rows = refresh_and_publish(spark, ingest.raw_path, refresh_paths(spark, storage), settings, target or new_database(spark))
+    return spark.createDataFrame([(r["table"], r["count"]) for r in rows], "table string, count bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.schemas import KPI_TABLES, PROCESSED_READING, RAW_READING
+from roadflow.sources.compaction import is_compacted, read_compacted
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -25,6 +26,8 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
     """The raw layer, one row per landed reading, in the reading column order."""
+    if is_compacted(spark, path):
+        return read_compacted(spark, path)
     return read_layer(spark, path, RAW_READING)
 
 
