@@ -28,15 +28,20 @@ _LINE_END = struct.pack("<II", 0x184D2A50, 1)
 #: A shorter payload is stored again rather than referred to.
 SHARED_BYTES = 1000
 DICTIONARY_BYTES = 64 << 10
+#: Payload bytes that an archive file holds on average, at most; files are read back whole.
+ARCHIVE_BYTES = 128 << 20
 #: The dictionary is built from at most so many payloads, none over so many characters.
 SAMPLE_PAGES, SAMPLE_CHARS = 500, 20_000
 
 
 def build_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES) -> bytes:
     """Train a dictionary on a bounded sample of archived records; empty if there is too little to learn from."""
-    typical = pages.filter(F.length("html").between(1, SAMPLE_CHARS)).select("page_id", "url", "html")
-    sample = typical.orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE_PAGES).collect()
-    records = [_record(row.page_id, row.url, row.html.encode(), "", None) for row in sample]
+    typical = pages.filter(F.length("html").between(1, SAMPLE_CHARS)).select(F.xxhash64("page_id", "html").alias("draw"), "page_id", "url", "html")
+    # Only numbers are compared to choose the sample; then just its own pages are fetched.
+    drawn = [row.draw for row in typical.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES).collect()]
+    chosen = typical.filter(F.col("draw") <= max(drawn, default=0)).groupBy("draw").agg(F.min(F.struct("page_id", "url", "html")).alias("page"))
+    sample = sorted(chosen.collect(), key=lambda row: row.draw)
+    records = [_record(row.page.page_id, row.page.url, row.page.html.encode(), "", None) for row in sample]
     try:
         return zstandard.train_dictionary(min(size, sum(map(len, records)) // 8), records).as_bytes()
     except zstandard.ZstdError:
@@ -65,8 +70,13 @@ def _record(page_id: int | None, url: str | None, payload: bytes, captured: str,
 def with_owners(pages: DataFrame) -> DataFrame:
     """Add ``owner``: for a payload of SHARED_BYTES or more that several pages have, the largest page_id among them."""
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    pages = pages.withColumn("digest", F.when(F.octet_length("html") >= SHARED_BYTES, F.sha1(F.col("html").cast("binary"))))
-    shared = pages.filter("digest IS NOT NULL").groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("pages"))
+    large = F.octet_length("html") >= SHARED_BYTES
+    # Small payloads are never shared; a key of their own spreads them over the cluster.
+    pages = pages.withColumn("digest", F.when(large, F.sha1(F.col("html").cast("binary"))).otherwise(F.concat(F.lit("page "), F.xxhash64("page_id", "html").cast("string"))))
+    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    parts = max(pages.sparkSession.sparkContext.defaultParallelism, -(-total // ARCHIVE_BYTES))
+    pages = pages.repartition(parts, "digest")
+    shared = pages.filter(large).groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("pages"))
     return pages.join(shared.filter("pages > 1").select("digest", "owner"), "digest", "left").select("page_id", "url", "html", "owner")
 
 
