@@ -45,6 +45,31 @@ def zone_measures(recent: DataFrame, settings: KpiSettings) -> DataFrame:
     )
 
 
+def zone_and_road_measures(recent: DataFrame, settings: KpiSettings) -> DataFrame:
+    """Every measure of the four KPI tables from one scan, a row per zone bucket and per road bucket.
+
+    ``by_zone`` tells the two kinds apart, for ``traffic_from_measures``,
+    ``congestion_from_measures`` and ``speed_from_measures``.
+    """
+    flag = congestion_flag(settings.occupancy_threshold, settings.speed_threshold)
+    dated = _bucket_date(recent.withColumn("is_congested", flag))
+    keys = ["dt", "event_hour", "zone", "road_id", "road_type"]
+    sets = dated.groupingSets([_ZONE_KEYS, _ROAD_KEYS], *keys)
+    return sets.agg(
+        (F.grouping("zone") == 0).alias("by_zone"),
+        F.avg("vehicle_count").alias("avg_vehicle_count"),
+        F.sum("vehicle_count").cast("bigint").alias("total_vehicle_count"),
+        F.avg("average_speed").alias("avg_speed"),
+        F.avg("occupancy_rate").alias("avg_occupancy"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.avg("is_congested").alias("congestion_rate"),
+    )
+
+
+def speed_from_measures(measures: DataFrame) -> DataFrame:
+    return measures.select(*SPEED_BY_ROAD.fieldNames())
+
+
 def traffic_from_measures(measures: DataFrame) -> DataFrame:
     return measures.select(*TRAFFIC_BY_ZONE.fieldNames())
 

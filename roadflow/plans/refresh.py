@@ -1,20 +1,20 @@
 """The KPI refresh job: raw layer -> rejects, processed layer, four KPI snapshots.
 
 One ``as_of`` is fixed for the whole run, so every output describes the same
-window. The raw layer is scanned twice: once over all history for the
-rejects, and once over the dates the lookback touches (partition pruning on
-the stored ``dt``) for everything else. The zone aggregate that
-traffic_by_zone, congestion_by_zone and critical_zones share is computed once
-and kept (it is small: one row per zone and bucket). The large outputs are
-counted by their own writes, never scanned again for the summary.
+window. The raw layer is scanned three times: over all history for the
+rejects, and over the dates the lookback touches (partition pruning on the
+stored ``dt``) for the processed layer and for the four KPI tables together.
+The large outputs are counted by their own writes, never scanned again for the
+summary.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +22,9 @@ from roadflow.config import KpiSettings
 from roadflow.operators.kpis import (
     congestion_from_measures,
     critical_zones,
-    speed_by_road,
+    speed_from_measures,
     traffic_from_measures,
-    zone_measures,
+    zone_and_road_measures,
 )
 from roadflow.operators.quality import clean_readings, rejected_readings
 from roadflow.operators.timeline import prune_dates, with_bucket, within_lookback
@@ -103,27 +103,28 @@ def write_processed(readings: DataFrame, path: str, settings: KpiSettings) -> in
 
 
 def write_kpis(recent: DataFrame, analytics_path: str, settings: KpiSettings) -> None:
-    """Replace the four KPI snapshot tables whole (static overwrite)."""
+    """Replace the four KPI snapshot tables whole (static overwrite), all at the same time.
+
+    They come from one scan of the readings, kept as one row per zone or road and bucket.
+    """
     base = analytics_path.rstrip("/")
-    measures = zone_measures(recent, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    measures = zone_and_road_measures(recent, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    zones, roads = measures.where("by_zone"), measures.where("NOT by_zone")
+    outputs = {
+        "traffic_by_zone": traffic_from_measures(zones),
+        "congestion_by_zone": congestion_from_measures(zones),
+        "critical_zones": critical_zones(congestion_from_measures(zones), settings.congestion_threshold),
+        "speed_by_road": speed_from_measures(roads),
+    }
+
+    def write(name: str) -> None:
+        schema, partition_by = KPI_TABLES[name]
+        write_partitioned(outputs[name].select(*schema.fieldNames()), f"{base}/{name}", partition_by, small=True)
+
     try:
-        outputs = {
-            "traffic_by_zone": traffic_from_measures(measures),
-            "congestion_by_zone": congestion_from_measures(measures),
-            "critical_zones": critical_zones(
-                congestion_from_measures(measures), settings.congestion_threshold
-            ),
-            "speed_by_road": speed_by_road(recent),
-        }
-        for name in KPI_NAMES:
-            schema, partition_by = KPI_TABLES[name]
-            write_partitioned(
-                outputs[name].select(*schema.fieldNames()),
-                f"{base}/{name}",
-                partition_by,
-                mode="overwrite",
-                dynamic=False,
-            )
+        measures.count()  # kept before the writers share it
+        with ThreadPoolExecutor(len(KPI_NAMES)) as writers:
+            list(writers.map(inheritable_thread_target(recent.sparkSession)(write), KPI_NAMES))
     finally:
         measures.unpersist()
 

@@ -47,6 +47,7 @@ def write_partitioned(
     partition_by: list[str],
     mode: str = "overwrite",
     dynamic: bool = False,
+    small: bool = False,
 ) -> int:
     """Write Parquet partitioned by ``partition_by``; return the number of rows written.
 
@@ -55,13 +56,19 @@ def write_partitioned(
     execution sizes that shuffle and splits a hot value (a busy zone on one
     day) across several tasks instead of sending it all to one.
     ``dynamic`` replaces only the partitions present in ``df``; otherwise an
-    overwrite replaces the whole table.
+    overwrite replaces the whole table. A ``small`` table with many partitions
+    is dealt to as many tasks as the cluster runs at once: by size alone, one
+    task would write all of its files.
 
     The row count is observed by the write itself, after the rebalance, so it
     is taken in the writing tasks (each counted once even when retried) and
     costs no second scan.
     """
-    clustered = df.hint("rebalance", *partition_by) if partition_by else df
+    clustered = df
+    if partition_by and small:
+        clustered = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    elif partition_by:
+        clustered = df.hint("rebalance", *partition_by)
     written = Observation()
     clustered = clustered.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = clustered.write.mode(mode).option(
