@@ -76,7 +76,7 @@ def with_owners(pages: DataFrame) -> DataFrame:
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     parts = max(pages.sparkSession.sparkContext.defaultParallelism, -(-total // ARCHIVE_BYTES))
     pages = pages.repartition(parts, "digest")
-    shared = pages.filter(large).groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("pages"))
+    shared = pages.filter(~F.col("digest").startswith("page ")).groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("pages"))
     return pages.join(shared.filter("pages > 1").select("digest", "owner"), "digest", "left").select("page_id", "url", "html", "owner")
 
 
