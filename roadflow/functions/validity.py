@@ -7,8 +7,7 @@ rule instead of making the whole predicate unknown.
 
 Spark orders NaN above every number, including +Infinity, so
 ``speed < +Infinity`` rejects both NaN and infinite speeds, and
-``occupancy <= 100`` rejects NaN occupancy. Keeping the rules as plain
-comparisons lets the Parquet reader push them down.
+``occupancy <= 100`` rejects NaN occupancy.
 """
 
 from __future__ import annotations
@@ -59,6 +58,17 @@ def is_valid() -> Column:
     return is_valid_reading(rule_conditions()["event_time"])
 
 
+def keeps_valid() -> Column:
+    """``is_valid`` for use in a filter: NULL instead of false for a NULL metric.
+
+    The rules are plain comparisons of columns here, which the Parquet reader applies itself.
+    """
+    speed, occupancy = F.col("average_speed"), F.col("occupancy_rate")
+    present = [F.col(name).isNotNull() for name in ("event_time", "sensor_id", "road_id", "zone")]
+    ranges = [F.col("vehicle_count") >= 0, speed >= 0, speed < F.lit(_INF), occupancy >= 0, occupancy <= 100]
+    return reduce(operator.and_, [*present, *ranges])
+
+
 #: The rules a reading's time and metrics must meet, whatever ids it carries.
 METRIC_RULE_NAMES = ("event_time", "vehicle_count", "average_speed", "occupancy_rate")
 

@@ -13,6 +13,7 @@ from roadflow.functions.validity import (
     has_valid_metrics,
     is_valid,
     is_valid_compat,
+    keeps_valid,
     rule_conditions,
 )
 from roadflow.schemas import RAW_COLUMNS
@@ -39,7 +40,7 @@ def stored_readings(df: DataFrame) -> DataFrame:
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Readings that pass every validity rule, unchanged; repeats stay repeated."""
-    return as_readings(readings).where(is_valid())
+    return as_readings(readings).where(keeps_valid())
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:

@@ -146,3 +146,11 @@ def test_gate_fails_on_an_empty_required_table(spark, odd_dir, scratch):
 def test_settings_require_as_of_with_lookback():
     with pytest.raises(ValueError):
         KpiSettings(as_of=None, lookback_minutes=60)
+
+
+def test_validity_rules_reach_the_parquet_reader(spark, odd_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = clean_readings(tables.raw_readings(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: ", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(vehicle_count,0)" in pushed and "LessThanOrEqual(occupancy_rate," in pushed
