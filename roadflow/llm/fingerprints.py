@@ -1,4 +1,4 @@
-"""Text fingerprints by consistent weighted sampling, in Spark expressions only.
+"""Text fingerprints by consistent weighted sampling.
 
 A text is a set of words weighted by their counts. For every coordinate each
 word draws a gamma-distributed step r, an offset and a gamma-distributed race
@@ -6,42 +6,95 @@ time c from its hash. The weight is rounded down on a grid of steps r in log
 scale, and the word with the earliest race time at that grid point is the
 sample. Two texts share a sample with a probability equal to their generalised
 Jaccard similarity: the sum of the smaller weights over that of the larger.
+
+A draw depends only on the word and its count. Texts are therefore taken some
+megabytes at a time, and what several of them hold is drawn once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from roadflow.llm.tables import slices
+from roadflow.llm.words import Words, mix
 
 #: The standard error of a likeness is then at most 0.045.
 SAMPLES = 128
+#: Draws held in memory at once; a text with more distinct words is drawn one coordinate at a time.
+DRAWS = 1 << 21
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64((1 << 32) - 1)
+
+
+def _log_times(count: int = 1 << 14) -> np.ndarray:
+    """Logs of so many equally likely times, gamma-distributed with shape 2, in rising order."""
+    x = np.linspace(0, 40, 1 << 20)
+    return np.log(np.interp((np.arange(count) + 0.5) / count, 1 - (1 + x) * np.exp(-x), x))
+
 
+_LOG_TIMES = _log_times()
 
-def _sample(word: Column, log_weight: Column, coordinate: int) -> Column:
-    """The race time of a word in the upper half of a long, and the word at its grid point in the lower half."""
-    first, second = F.xxhash64(word, F.lit(2 * coordinate)), F.xxhash64(word, F.lit(2 * coordinate + 1))
-    uniform = lambda bits, shift: (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 24) - 1)) + 0.5) / float(1 << 24)
-    gamma = lambda bits: -F.log(uniform(bits, 0) * uniform(bits, 24))  # the sum of two exponential draws
-    step, offset = gamma(first), F.shiftrightunsigned(first, 48) / float(1 << 16)
-    grid = F.floor(log_weight / step + offset)
-    time = F.log(gamma(second)) - step * (grid - offset + 1)
-    return F.shiftleft(F.floor((time + 128) * (1 << 22)), 32) + F.xxhash64(word, grid).bitwiseAND(F.lit((1 << 32) - 1))
 
+def _draws(words: np.ndarray, log_weights: np.ndarray, coordinate: int) -> np.ndarray:
+    """Each word's race time in the upper half of a number, and the word at its grid point in the lower half."""
+    bits = mix(words + np.uint64((coordinate + 1) * int(_GOLDEN) % (1 << 64)))
+    part = lambda shift, size: (bits >> np.uint64(shift)) & np.uint64((1 << size) - 1)
+    # The sum of two exponential draws is the log of a product of uniform ones.
+    step = 38 * np.log(2) - np.log((part(45, 19) + 0.5) * (part(26, 19) + 0.5))
+    offset = part(14, 12) / 4096
+    grid = np.floor(log_weights / step + offset)
+    times = _LOG_TIMES[part(0, 14).astype(np.int64)] - step * (grid - offset + 1)
+    sample = mix(words ^ grid.astype(np.int64).view(np.uint64) * _GOLDEN) & _LOW
+    return ((times + 128) * (1 << 24)).astype(np.uint64) << np.uint64(32) | sample
 
-def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """(keys, fingerprint) for each row of (keys, text); the keys together must name a row.
 
-    The fingerprint is a string of eight hexadecimal digits per sample. Equal
+def text_fingerprints(texts: pa.Array, samples: int = SAMPLES) -> list[str]:
+    """The fingerprint of every text."""
+    found = Words(texts, lower=False)
+    vocabulary, word = np.unique(found.hashes(), return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), np.diff(found.at))
+    pairs, counts = np.unique(text * max(1, len(vocabulary)) + word, return_counts=True)
+    text, word = np.divmod(pairs, max(1, len(vocabulary)))
+    most = int(counts.max(initial=0)) + 1
+    weighted, place = np.unique(word * most + counts, return_inverse=True)
+    words, log_weights = vocabulary[weighted // most], np.log(weighted % most)
+    ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    least = np.full((len(texts), samples), _LOW, np.uint64)
+    width = max(1, min(samples, DRAWS // max(1, len(words))))
+    for first in range(0, samples, width):
+        own = range(first, min(samples, first + width))
+        drawn = np.stack([_draws(words, log_weights, i) for i in own], 1)
+        for i in np.flatnonzero(np.diff(ends)):
+            least[i, own.start : own.stop] = drawn[place[ends[i] : ends[i + 1]]].min(axis=0)
+    return [row.tobytes().hex() for row in (least & _LOW).astype(">u4")]
+
+
+def fingerprints(rows: DataFrame, texts: list[str], samples: int = SAMPLES) -> DataFrame:
+    """The rows with the fingerprint of each of the named text columns in place of the text.
+
+    A fingerprint is a string of eight hexadecimal digits per sample. Equal
     texts have equal ones. Null texts and texts without words share one that no
-    other text has. If the rows lie partitioned by some of the keys, nothing is
-    shuffled.
+    other text has. Repeated rows and all other columns stay as they are, and an
+    empty table gives no rows.
     """
-    words = texts.select(*keys, F.explode(F.split(F.trim(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+")).alias("word"))
-    weights = words.select(*keys, F.xxhash64("word").alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("weight"))
-    weights = weights.select(*keys, "word", F.log("weight").alias("log_weight"))
-    drawn = [F.min(_sample(F.col("word"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(samples)]
-    digits = lambda i: F.lpad(F.lower(F.hex(F.col(f"s{i}").bitwiseAND(F.lit((1 << 32) - 1)))), 8, "0")
-    return weights.groupBy(*keys).agg(*drawn).select(*keys, F.concat(*map(digits, range(samples))).alias("fingerprint"))
+    schema = StructType([StructField(x.name, StringType()) if x.name in texts else x for x in rows.schema])
+
+    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, texts[0]):
+            stacked = pa.concat_arrays([batch.column(name).cast(pa.large_string()) for name in texts])
+            found = text_fingerprints(stacked, samples)
+            for i, name in enumerate(texts):
+                own = pa.array(found[i * batch.num_rows : (i + 1) * batch.num_rows], pa.string())
+                batch = batch.set_column(batch.schema.get_field_index(name), name, own)
+            yield batch
+
+    return rows.mapInArrow(replaced, schema)
 
 
 def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:

@@ -59,9 +59,9 @@ def lowered_bytes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.n
 class Words:
     """The words of a batch of texts: where they start and end in ``data``, and each text's part ``at`` of them."""
 
-    def __init__(self, texts: pa.Array, breaks: np.ndarray = _SPACE) -> None:
-        """``breaks`` tells for each byte value whether it parts words."""
-        self.data, offsets = lowered_bytes(texts)
+    def __init__(self, texts: pa.Array, breaks: np.ndarray = _SPACE, lower: bool = True) -> None:
+        """``breaks`` tells for each byte value whether it parts words; ``lower`` whether case is ignored."""
+        self.data, offsets = lowered_bytes(texts, lower)
         solid = ~breaks[self.data]
         first, last = solid.copy(), solid.copy()
         first[1:] &= ~solid[:-1]

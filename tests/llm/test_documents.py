@@ -198,7 +198,7 @@ def test_fingerprints_estimate_weighted_similarity(spark, odd):
     samples = 200
     left, right = prose(8, 300), prose(8, 200) + " " + prose(9, 150)
     rows = spark.createDataFrame([(0, left), (1, right), (2, left), (3, None), (4, "")], "doc_id long, text string")
-    prints = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(rows, ["doc_id"], samples).collect()}
+    prints = {r.doc_id: r.text for r in fingerprints.fingerprints(rows, ["text"], samples).collect()}
     a, b = Counter(left.split()), Counter(right.split())
     same = sum(prints[0][i : i + 8] == prints[1][i : i + 8] for i in range(0, 8 * samples, 8)) / samples
     assert abs(same - (a & b).total() / (a | b).total()) < 0.12
@@ -207,14 +207,30 @@ def test_fingerprints_estimate_weighted_similarity(spark, odd):
 
 def test_likeness_is_close_at_the_usual_number_of_samples(spark):
     pairs = [(i, prose(2 * i, 200), prose(2 * i, 100 + 2 * i) + " " + prose(2 * i + 1, 60)) for i in range(40)]
-    sides = [fingerprints.fingerprints(spark.createDataFrame([(p[0], p[k]) for p in pairs], "doc_id long, text string"), ["doc_id"]) for k in (1, 2)]
-    both = sides[0].join(sides[1].withColumnRenamed("fingerprint", "other"), "doc_id")
-    found = {r.doc_id: r.near for r in both.select("doc_id", fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near")).collect()}
+    rows = fingerprints.fingerprints(spark.createDataFrame(pairs, "doc_id long, one string, other string"), ["one", "other"])
+    found = {r.doc_id: r.near for r in rows.select("doc_id", fingerprints.likeness(F.col("one"), F.col("other")).alias("near")).collect()}
     for i, left, right in pairs:
         a, b = Counter(left.split()), Counter(right.split())
         assert abs(found[i] - (a & b).total() / (a | b).total()) < 0.15
 
 
+def test_fingerprints_leave_other_columns_and_any_rows(odd, nothing):
+    found = fingerprints.fingerprints(odd, ["text"])
+    assert found.columns == odd.columns and fingerprints.fingerprints(nothing, ["text"]).count() == 0
+    prints = [(r.doc_id, r.text) for r in found.collect()]
+    assert Counter(i for i, _ in prints) == Counter(r[0] for r in odd_rows())
+    assert len({text for i, text in prints if i in (1, 2, 3)}) == 1 and len(set(prints)) == len(prints) - 1
+
+
+def test_fingerprints_do_not_depend_on_the_texts_beside_them(monkeypatch):
+    import pyarrow as pa
+
+    texts = [text for _, text, *_ in odd_rows()]
+    together = fingerprints.text_fingerprints(pa.array(texts))
+    monkeypatch.setattr(fingerprints, "DRAWS", 1)
+    assert [fingerprints.text_fingerprints(pa.array([text], pa.string()))[0] for text in texts] == together
+
+
 def test_mix_reaches_its_targets(spark, odd, nothing):
     rows = [(i, prose(i, 20 + i % 50), ("a", "b", "c", None)[min(3, i % 7)], None, None) for i in range(700)]
     documents = spark.createDataFrame(rows, SCHEMA)
