@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.config import BUCKET_SECONDS, HOURLY_BUCKET_SECONDS, LOOKBACK_MINUTES, KpiSettings, settings_at
 from roadflow.functions.time import demand_factor as demand_factor_column
-from roadflow.operators import enrich, models, quality, registry, stats, timeline
+from roadflow.operators import enrich, models, patterns, quality, registry, stats, timeline
 from roadflow.operators.kpis import congestion_by_zone, congestion_flags as flag_readings
 from roadflow.plans import tables
 
@@ -251,6 +251,21 @@ SELECT sensor_id, field, reported, registered, count(*)::BIGINT AS reading_count
 FROM compared WHERE reported IS DISTINCT FROM registered GROUP BY ALL
 """
 
+SENSOR_DISAGREEMENT_SQL = f"""
+WITH {READINGS_SQL},
+means AS (
+  SELECT road_id, sensor_id, date_trunc('hour', event_time) AS hour, avg(average_speed) AS speed, avg(occupancy_rate) AS occupancy
+  FROM readings WHERE {VALID_SQL} GROUP BY ALL
+),
+gaps AS (
+  SELECT a.road_id, a.sensor_id, a.hour, any_value(a.speed) - avg(b.speed) AS speed, any_value(a.occupancy) - avg(b.occupancy) AS occupancy
+  FROM means a JOIN means b ON a.road_id = b.road_id AND a.hour = b.hour AND a.sensor_id <> b.sensor_id
+  GROUP BY ALL
+)
+SELECT road_id, sensor_id, count(*) AS compared_hours, median(speed) AS speed_gap, median(occupancy) AS occupancy_gap
+FROM gaps GROUP BY ALL
+"""
+
 MAINTENANCE_EFFECT_SQL = f"""
 WITH {READINGS_SQL},
 periods AS (
@@ -395,3 +410,8 @@ def registry_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def maintenance_effect(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
     """Share of invalid readings in the days before and after every finished maintenance period."""
     return registry.maintenance_effect(tables.raw_readings(spark, folder), tables.sensor_status_history(spark, folder), days)
+
+
+def sensor_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that lastingly read faster or busier than the others on their road."""
+    return patterns.sensor_disagreement(clean_readings(spark, folder))

@@ -1,12 +1,14 @@
 """Forecasts against a plain guess, and thresholds given in another order."""
 
 import datetime as dt
+import math
 from collections import defaultdict
 
 import pytest
 
-from roadflow.operators.patterns import volume_forecast
-from roadflow.plans import kpis
+from compare import duckdb_over
+from roadflow.operators.patterns import sensor_disagreement, volume_forecast
+from roadflow.plans import kpis, readings
 
 
 @pytest.mark.parametrize("start", [kpis.FORECAST_START, "2025-10-27 00:00:00", "2025-10-22 05:00:00"])
@@ -37,3 +39,21 @@ def test_order_of_thresholds_does_not_matter(spark, odd_dir):
     usual = kpis.threshold_sensitivity(spark, odd_dir).collect()
     turned = kpis.threshold_sensitivity(spark, odd_dir, (80, 60, 70), (25, 15, 20), (0.7, 0.5, 0.6)).collect()
     assert len(usual) == 27 and sorted(usual) == sorted(turned)
+
+
+@pytest.mark.parametrize("tables", ["mid_dir", "odd_dir"])
+def test_disagreement_matches_sql(spark, request, tables):
+    """Compared by distance, since many gaps end in a half of the last digit."""
+    folder = request.getfixturevalue(tables)
+    found = sorted(map(tuple, readings.sensor_disagreement(spark, folder).collect()))
+    want = sorted(duckdb_over(folder).execute(readings.SENSOR_DISAGREEMENT_SQL).fetchall())
+    assert found and [r[:3] for r in found] == [r[:3] for r in want]
+    assert all(math.isclose(a, b, rel_tol=0, abs_tol=1e-9) for x, y in zip(found, want, strict=True) for a, b in zip(x[3:], y[3:], strict=True))
+
+
+def test_two_sensors_disagree_by_opposite_gaps(spark):
+    at = lambda hour: dt.datetime(2025, 11, 1, hour, 5)
+    rows = [("r", "a", at(1), 50.0, 10.0), ("r", "a", at(1), 70.0, 10.0), ("r", "b", at(1), 40.0, 30.0), ("r", "a", at(2), 99.0, 9.0), ("alone", "c", at(1), 1.0, 1.0)]
+    table = spark.createDataFrame(rows, "road_id string, sensor_id string, event_time timestamp, average_speed double, occupancy_rate double")
+    assert sorted(map(tuple, sensor_disagreement(table).collect())) == [("r", "a", 1, 20.0, -20.0), ("r", "b", 1, -20.0, 20.0)]
+    assert sensor_disagreement(table.limit(0)).count() == 0
