@@ -38,11 +38,8 @@ TOPIC_EXPORT = "traffic_messages.parquet"
 
 def topic_export(folder: str, file_name: str = TOPIC_EXPORT, **options) -> TopicSource:
     """The topic export in ``folder`` as a stream source (one file or a folder of them)."""
-    return TopicSource(
-        format="parquet",
-        path=folder,
-        options={"pathGlobFilter": file_name, **options},
-    )
+    # Spark streams a single file only from a pattern; braces around the name match just that name.
+    return TopicSource(format="parquet", path=f"{folder.rstrip('/')}/{{{file_name}}}", options=options)
 
 
 def ingest_settings(

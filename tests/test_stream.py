@@ -36,6 +36,13 @@ def test_ingest_lands_every_parsable_message_once(spark, odd_dir, scratch):
     assert same_rows(dead, dead_letters(tables.traffic_messages(spark, odd_dir)))
 
 
+def test_ingest_reads_a_topic_export_of_several_files(spark, odd_dir, scratch):
+    messages = tables.traffic_messages(spark, odd_dir)
+    messages.repartition(3).write.parquet(f"{scratch}/{stream.TOPIC_EXPORT}")
+    assert same_rows(stream.ingest_messages(spark, scratch), batch_landed(spark, odd_dir))
+    assert same_rows(stream.ingest_dead_letters(spark, scratch), dead_letters(messages))
+
+
 def test_rerun_on_same_checkpoints_adds_nothing(spark, odd_dir, scratch):
     storage = StoragePaths(base=scratch)
     first = stream.ingest_messages(spark, odd_dir, storage=storage).count()
