@@ -24,6 +24,8 @@ from roadflow.llm.tables import table, written
 BLOCK_VECTORS = 4096
 QUERY_VECTORS = 512
 SEGMENTS = 4
+#: Lanes of blocks that each core searches; every lane gets all queries.
+LANES_PER_CORE = 4
 #: A search turns to exact scores once at most this share of a block can still be among the best.
 MEMBER_SHARE = 0.02
 SCALE = 64
@@ -42,8 +44,20 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.transform(parts, lambda x: F.floor(x * scale).cast("double")).alias("whole"))
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    for kind in ("<i1", "<i2", "<i4"):
+        limits = np.iinfo(kind)
+        if limits.min <= values.min(initial=0) and values.max(initial=0) <= limits.max:
+            return values.astype(kind)
+    return values
+
+
 def blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """(block, ids, values): vectors packed by ``size`` as they lie, shorter ones filled up with zeros."""
+    """(block, ids, kind, values): vectors packed by ``size`` as they lie, shorter ones filled up with zeros.
+
+    ``kind`` is numpy's name for the type of the packed values.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,10 +67,10 @@ def blocks(vectors: DataFrame, size: int) -> DataFrame:
                 values = np.zeros((len(rows), max([1, *map(len, rows)])))
                 for i, row in enumerate(rows):
                     values[i, : len(row)] = row
-                ids = np.array(part.column("vec_id").to_pylist(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([values.tobytes()])], ["ids", "values"])
+                ids, values = np.array(part.column("vec_id").to_pylist(), np.int64), _narrowed(values)
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (ids.tobytes(), values.dtype.str, values.tobytes())], ["ids", "kind", "values"])
 
-    packed = vectors.mapInArrow(pack, "ids binary, values binary")
+    packed = vectors.mapInArrow(pack, "ids binary, kind string, values binary")
     return written(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
 
 
@@ -115,20 +129,25 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFram
     that repeat a vec_id are each listed. Fewer than k vectors give fewer rows.
     """
     index, asked = blocks(vectors, BLOCK_VECTORS), blocks(queries, QUERY_VECTORS)
-    lanes = max(1, index.count())
-    # Every part of the queries visits every block; lanes spread the blocks over the cluster.
-    visits = asked.select(F.col("ids").alias("query_ids"), F.col("values").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    index = index.select(F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int").alias("lane"), "ids", "values")
+    lanes = max(1, min(index.count(), LANES_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism))
+    # Every part of the queries visits every lane. Both sides are shuffled: a broadcast would gather all visits on the driver.
+    asked = asked.select(F.col("ids").alias("query_ids"), F.col("kind").alias("query_kind"), F.col("values").alias("queries"))
+    visits = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).repartition(lanes, "lane")
+    index = index.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")).drop("block").repartition(lanes, "lane")
+
+    def unpacked(batch: pa.RecordBatch, row: int, *names: str) -> tuple[np.ndarray, np.ndarray]:
+        ids, kind, values = (batch.column(name)[row] for name in names)
+        ids = np.frombuffer(ids.as_buffer(), np.int64)
+        return ids, np.frombuffer(values.as_buffer(), kind.as_py()).reshape(len(ids), -1).astype(float)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                cells = [np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in (("query_ids", np.int64), ("queries", float), ("ids", np.int64), ("values", float))]
-                found = list(search_block(cells[0], cells[1].reshape(len(cells[0]), -1), cells[2], cells[3].reshape(len(cells[2]), -1), k))
+                found = list(search_block(*unpacked(batch, row, "query_ids", "query_kind", "queries"), *unpacked(batch, row, "ids", "kind", "values"), k))
                 columns = [np.repeat([x[0] for x in found], [len(x[1]) for x in found]), *(np.concatenate([x[i] for x in found]) for i in (1, 2))]
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["query_id", "vec_id", "score"])
 
-    found = visits.join(index, "lane").drop("lane").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = visits.join(index.hint("merge"), "lane").drop("lane").mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

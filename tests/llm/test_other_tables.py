@@ -39,6 +39,14 @@ def test_search_matches_brute_force(spark):
         assert sorted(found[query]) == [(n, i, -s) for n, (s, i) in enumerate(sorted(scores)[:7], 1)]
 
 
+def test_search_sends_no_vectors_through_the_driver(spark):
+    rows = spark.range(300).selectExpr("id AS vec_id", "array(double(id % 7), double(id % 300), -1D) AS whole")
+    found = vector_search.top_matches(rows.filter("vec_id % 50 = 0"), rows, 3)
+    assert found.count() == 18
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [0.5, -0.01]), (2, None), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, [float("inf"), 1.0]), (None, [1.0])]
     whole = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
