@@ -194,6 +194,19 @@ def test_scores_mix_contexts_of_up_to_twelve_bytes(spark):
         assert math.isclose(found[i], want, rel_tol=1e-5)
 
 
+def test_contexts_are_stored_one_part_at_a_time(spark, monkeypatch):
+    texts = [prose(i, 60) for i in range(12)]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in ctw.score_documents(rows, F.col("doc_id") >= 8).collect()}
+    monkeypatch.setattr(ctw, "PACK_BYTES", 500)
+    listed, list_keys = [], ctw.list_keys
+    monkeypatch.setattr(ctw, "list_keys", lambda packs, part, scored: listed.append(list_keys(packs, part, scored)) or listed[-1])
+    found = {r.doc_id: r.score for r in ctw.score_documents(rows, F.col("doc_id") >= 8).collect()}
+    assert found.keys() == whole.keys() and all(math.isclose(found[i], whole[i], rel_tol=1e-9) for i in whole)
+    sizes = [frame.agg(F.sum("size")).first()[0] for frame in listed]
+    assert len(sizes) > 2 * 4 and max(sizes) < sum(sizes) / 4
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, odd):
     samples = 200
     left, right = prose(8, 300), prose(8, 200) + " " + prose(9, 150)
