@@ -21,6 +21,8 @@ from roadflow.schemas import RAW_READING
 from roadflow.sources.files import exists, names_in
 
 ROWS_PER_FILE = 1_000_000
+#: Readings that one task sorts and writes, about; a task writes whole files.
+ROWS_PER_TASK = 1_000_000
 
 _SUFFIX = "_compacted"
 
@@ -76,7 +78,7 @@ def _partition(file: str) -> str:
     return "/".join(file.split("/")[-3:-1])
 
 
-def compact_raw_layer(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_raw_layer(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Merge the files of every partition in which readings landed since the last run.
 
     Returns a row per (dt, zone): ``row_count`` and ``file_count`` afterwards, the
@@ -95,7 +97,9 @@ def compact_raw_layer(spark: SparkSession, path: str, rows_per_file: int = ROWS_
         dealt = rows.join(sizes, same).withColumn("share", F.pmod(F.xxhash64(*RAW_READING.fieldNames()), F.col("files")))
         number = f"{len(names_in(spark, _store(path))):09d}"  # interrupted runs count too
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        dealt.repartition(*keys, "share").select(*RAW_READING.fieldNames()).write.options(**marked).partitionBy(*keys).parquet(f"{_store(path)}/run={number}")
+        tasks = max(spark.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
+        # Ranges hold about as many readings each; hashed, several large files could meet in one task.
+        dealt.repartitionByRange(tasks, *keys, "share").select(*RAW_READING.fieldNames()).write.options(**marked).partitionBy(*keys).parquet(f"{_store(path)}/run={number}")
         names = spark.createDataFrame([(file,) for file in sorted({*replaced, *landed, *merged})], "value string")
         names.write.options(**marked).text(f"{_store(path)}/replaced-{number}")
         landed, compacted, _ = _current(spark, path)

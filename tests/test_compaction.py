@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from roadflow.operators.messages import landed_readings
 from roadflow.plans import tables
 from roadflow.plans.messages import REPORT_FALLBACK_TIME
@@ -32,6 +34,18 @@ def test_few_files_hold_every_reading(spark, odd_dir, scratch):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_large_layers_are_compacted_by_many_tasks(spark, odd_dir, scratch):
+    path = f"{scratch}/raw"
+    readings = tables.raw_readings(spark, odd_dir).select(*RAW_COLUMNS)
+    readings.write.partitionBy("dt", "zone").parquet(path)
+    total = readings.count()
+    assert all(r.file_count == 1 for r in compact_raw_layer(spark, path, rows_per_task=total // 40).collect())
+    stored = spark.read.parquet(f"{path}_compacted/run=000000000")
+    by_task = stored.groupBy(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count().collect()
+    largest = stored.groupBy("dt", "zone").count().agg(F.max("count")).first()[0]
+    assert sum(r["count"] for r in by_task) == total and max(r["count"] for r in by_task) <= largest + total // 10
+
+
 def test_ingest_goes_on_beside_compacted_readings(spark, odd_dir, scratch):
     messages = tables.traffic_messages(spark, odd_dir).sample(0.1, 1).repartition(2, "offset").checkpoint()
     source = TopicSource(format="parquet", path=f"{scratch}/topic", options={"maxFilesPerTrigger": "1"})
