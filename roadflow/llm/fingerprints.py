@@ -1,100 +1,77 @@
 """Text fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by their counts. For every coordinate each
-word draws a gamma-distributed step r, an offset and a gamma-distributed race
-time c from its hash. The weight is rounded down on a grid of steps r in log
-scale, and the word with the earliest race time at that grid point is the
-sample. Two texts share a sample with a probability equal to their generalised
-Jaccard similarity: the sum of the smaller weights over that of the larger.
-
-A draw depends only on the word and its count. Texts are therefore taken some
-megabytes at a time, and what several of them hold is drawn once.
+A text is a set of words weighted by their counts: a word that stands there
+three times gives three draws, for its first, second and third occurrence. The
+draws are dealt into as many ranges as a fingerprint has samples, and the least
+draw of each range is its sample. Two texts share a sample with a probability
+equal to their generalised Jaccard similarity: the sum of the smaller weights
+over that of the larger.
+
+A short text leaves ranges empty. Such a range draws all words again for itself,
+so every sample counts, however few words there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from roadflow.llm.tables import slices
-from roadflow.llm.words import Words, mix
 
 #: The standard error of a likeness is then at most 0.045.
 SAMPLES = 128
-#: Draws held in memory at once; a text with more distinct words is drawn one coordinate at a time.
-DRAWS = 1 << 21
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_LOW = np.uint64((1 << 32) - 1)
-
-
-def _log_times(count: int = 1 << 14) -> np.ndarray:
-    """Logs of so many equally likely times, gamma-distributed with shape 2, in rising order."""
-    x = np.linspace(0, 40, 1 << 20)
-    return np.log(np.interp((np.arange(count) + 0.5) / count, 1 - (1 + x) * np.exp(-x), x))
-
-
-_LOG_TIMES = _log_times()
-
-
-def _draws(words: np.ndarray, log_weights: np.ndarray, coordinate: int) -> np.ndarray:
-    """Each word's race time in the upper half of a number, and the word at its grid point in the lower half."""
-    bits = mix(words + np.uint64((coordinate + 1) * int(_GOLDEN) % (1 << 64)))
-    part = lambda shift, size: (bits >> np.uint64(shift)) & np.uint64((1 << size) - 1)
-    # The sum of two exponential draws is the log of a product of uniform ones.
-    step = 38 * np.log(2) - np.log((part(45, 19) + 0.5) * (part(26, 19) + 0.5))
-    offset = part(14, 12) / 4096
-    grid = np.floor(log_weights / step + offset)
-    times = _LOG_TIMES[part(0, 14).astype(np.int64)] - step * (grid - offset + 1)
-    sample = mix(words ^ grid.astype(np.int64).view(np.uint64) * _GOLDEN) & _LOW
-    return ((times + 128) * (1 << 24)).astype(np.uint64) << np.uint64(32) | sample
-
-
-def text_fingerprints(texts: pa.Array, samples: int = SAMPLES) -> list[str]:
-    """The fingerprint of every text."""
-    found = Words(texts, lower=False)
-    vocabulary, word = np.unique(found.hashes(), return_inverse=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(found.at))
-    pairs, counts = np.unique(text * max(1, len(vocabulary)) + word, return_counts=True)
-    text, word = np.divmod(pairs, max(1, len(vocabulary)))
-    most = int(counts.max(initial=0)) + 1
-    weighted, place = np.unique(word * most + counts, return_inverse=True)
-    words, log_weights = vocabulary[weighted // most], np.log(weighted % most)
-    ends = np.searchsorted(text, np.arange(len(texts) + 1))
-    least = np.full((len(texts), samples), _LOW, np.uint64)
-    width = max(1, min(samples, DRAWS // max(1, len(words))))
-    for first in range(0, samples, width):
-        own = range(first, min(samples, first + width))
-        drawn = np.stack([_draws(words, log_weights, i) for i in own], 1)
-        for i in np.flatnonzero(np.diff(ends)):
-            least[i, own.start : own.stop] = drawn[place[ends[i] : ends[i + 1]]].min(axis=0)
-    return [row.tobytes().hex() for row in (least & _LOW).astype(">u4")]
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _draws(words: Column) -> Column:
+    """An odd number for each occurrence of each word, from the words' sorted hashes."""
+
+    def numbered(starts: Column) -> Column:
+        def occurrences(start: Column, i: Column) -> Column:
+            last = F.coalesce(F.get(starts, i + 1), F.size(words)) - start - 1
+            return F.transform(F.sequence(F.lit(0), last), lambda n: F.xxhash64(F.get(words, start), n).bitwiseOR(F.lit(1)))
+
+        return F.flatten(F.transform(starts, occurrences))
+
+    first = F.transform(words, lambda word, i: F.when(~F.get(words, i - 1).eqNullSafe(word), i))
+    return _with(F.array_compact(first), numbered)
+
+
+def _samples(draws: Column, samples: int) -> Column:
+    """The least draw of each range; the ranges' even lower bounds are sorted in among the draws."""
+    bounds = F.array(*[F.lit(((i << 64) // samples - (1 << 63)) & ~1) for i in range(samples)])
+    odd = lambda x: x.bitwiseAND(F.lit(1)) == 1
+
+    def least(line: Column) -> Column:
+        places = F.array_compact(F.transform(line, lambda x, i: F.when(~odd(x), i)))
+        again = lambda i: F.array_min(F.transform(draws, lambda x: F.xxhash64(x, i)))
+        return F.transform(places, lambda place, i: F.when(odd(F.get(line, place + 1)), F.get(line, place + 1)).otherwise(again(i)))
+
+    return _with(F.sort_array(F.concat(draws, bounds)), least)
+
+
+def fingerprint(text: Column, samples: int = SAMPLES) -> Column:
+    """A text's fingerprint: eight hexadecimal digits per sample.
+
+    Equal texts have equal ones. Null texts and texts without words share one that no
+    other text has.
+    """
+    words = F.filter(F.split(F.coalesce(text.cast("string"), F.lit("")), r"[ \t-\r]+"), lambda word: word != "")
+    found = _with(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), _draws)
+    digits = lambda x: F.lpad(F.hex(F.coalesce(x, F.lit(-1)).bitwiseAND(F.lit((1 << 32) - 1))), 8, "0")
+    return F.lower(F.array_join(F.transform(_with(found, lambda draws: _samples(draws, samples)), digits), ""))
 
 
 def fingerprints(rows: DataFrame, texts: list[str], samples: int = SAMPLES) -> DataFrame:
     """The rows with the fingerprint of each of the named text columns in place of the text.
 
-    A fingerprint is a string of eight hexadecimal digits per sample. Equal
-    texts have equal ones. Null texts and texts without words share one that no
-    other text has. Repeated rows and all other columns stay as they are, and an
-    empty table gives no rows.
+    Repeated rows and all other columns stay as they are, and an empty table gives no rows.
     """
-    schema = StructType([StructField(x.name, StringType()) if x.name in texts else x for x in rows.schema])
-
-    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, texts[0]):
-            stacked = pa.concat_arrays([batch.column(name).cast(pa.large_string()) for name in texts])
-            found = text_fingerprints(stacked, samples)
-            for i, name in enumerate(texts):
-                own = pa.array(found[i * batch.num_rows : (i + 1) * batch.num_rows], pa.string())
-                batch = batch.set_column(batch.schema.get_field_index(name), name, own)
-            yield batch
-
-    return rows.mapInArrow(replaced, schema)
+    return rows.withColumns({name: fingerprint(rows[name], samples) for name in texts})
 
 
 def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:

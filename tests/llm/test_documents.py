@@ -235,13 +235,27 @@ def test_fingerprints_leave_other_columns_and_any_rows(odd, nothing):
     assert len({text for i, text in prints if i in (1, 2, 3)}) == 1 and len(set(prints)) == len(prints) - 1
 
 
-def test_fingerprints_do_not_depend_on_the_texts_beside_them(monkeypatch):
-    import pyarrow as pa
-
+def test_fingerprints_do_not_depend_on_the_texts_beside_them(spark):
     texts = [text for _, text, *_ in odd_rows()]
-    together = fingerprints.text_fingerprints(pa.array(texts))
-    monkeypatch.setattr(fingerprints, "DRAWS", 1)
-    assert [fingerprints.text_fingerprints(pa.array([text], pa.string()))[0] for text in texts] == together
+    rows = spark.createDataFrame(list(enumerate(texts)), "place int, text string")
+    prints = lambda some: [r.text for r in fingerprints.fingerprints(some, ["text"]).sort("place").collect()]
+    together = prints(rows.coalesce(1))
+    assert [prints(rows.filter(F.col("place") == i))[0] for i in range(len(texts))] == together
+
+
+def test_fingerprints_need_no_python_workers(odd, capsys):
+    fingerprints.fingerprints(odd, ["text"]).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_likeness_of_short_texts_is_close(spark):
+    pairs = [(i, " ".join(prose(i, 12).split() + ["same"] * 4), " ".join(prose(i, 12).split()[: i % 12] + ["same", "other"] * 2)) for i in range(40)]
+    rows = fingerprints.fingerprints(spark.createDataFrame(pairs, "doc_id long, one string, other string"), ["one", "other"])
+    found = {r.doc_id: r.near for r in rows.select("doc_id", fingerprints.likeness(F.col("one"), F.col("other")).alias("near")).collect()}
+    for i, left, right in pairs:
+        a, b = Counter(left.split()), Counter(right.split())
+        assert abs(found[i] - (a & b).total() / (a | b).total()) < 0.15
 
 
 def test_mix_reaches_its_targets(spark, odd, nothing):
