@@ -151,6 +151,17 @@ def test_next_byte_probabilities_sum_to_one():
         assert math.isclose((10 ** found[len(keys) :]).sum(), 1, rel_tol=1e-9)
 
 
+def test_contexts_of_a_single_key_are_weighed_once(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    keys, weighed, weigh = ctw.context_keys(pa.array([text]))[0], [], ctw._weighed_bits
+    monkeypatch.setattr(ctw, "_weighed_bits", lambda entries, *rest: weighed.append(len(entries)) or weigh(entries, *rest))
+    ctw.Subtrees(keys, np.ones(len(keys)))
+    assert 0 < sum(weighed) < len(keys)
+
+
 def plain_scores(learned: list[str], scored: list[str], depth: int) -> list[float]:
     """Context-tree weighting node by node, with contexts of up to ``depth`` bytes."""
     def bits(text):
