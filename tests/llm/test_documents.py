@@ -162,6 +162,29 @@ def test_contexts_of_a_single_key_are_weighed_once(monkeypatch):
     assert 0 < sum(weighed) < len(keys)
 
 
+def test_each_depth_passes_on_one_weight_per_bit_node(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    keys, weighed, weigh = ctw.context_keys(pa.array([prose(1, 3000)]))[0], [], ctw._weighed_bits
+    monkeypatch.setattr(ctw, "_weighed_bits", lambda entries, *rest: weighed.append((entries, list(weigh(entries, *rest)))) or weighed[-1][1])
+    ctw.Subtrees(keys, np.ones(len(keys)))
+    assert sum(len(entries) for entries, _ in weighed) > 1000
+    for entries, bits in weighed:
+        assert [len(bit.log_weighted) for bit in bits] == [len(np.unique(entries >> np.uint64(8 - i))) for i in range(8)]
+
+
+def test_counts_looked_up_in_pairs_equal_computed_ones():
+    import numpy as np
+
+    zeros, ones = (x.ravel() for x in np.meshgrid([0, 1, 2, 63, 64, 65, 5000], [0, 1, 63, 64, 100_000]))
+    want = [math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for a, b in zip(zeros.tolist(), ones.tolist(), strict=True)]
+    assert np.allclose(ctw._small_kt(zeros, ones), want, rtol=1e-9, atol=1e-9)
+    for keys in ([], [7], [5, 2, 5, 1 << 31, 2, 0], [1 << 40, 3, 1 << 40]):
+        for found, expected in zip(ctw._ranked(np.array(keys, np.uint64)), np.unique(np.array(keys, np.uint64), return_inverse=True), strict=True):
+            assert found.tolist() == expected.tolist()
+
+
 def plain_scores(learned: list[str], scored: list[str], depth: int) -> list[float]:
     """Context-tree weighting node by node, with contexts of up to ``depth`` bytes."""
     def bits(text):
